@@ -121,3 +121,14 @@ def seconds_between(start: Column, end: Column) -> Column:
 def epoch_day(col: str | Column) -> Column:
     """Days since 1970-01-01."""
     return F.unix_date(F.to_date(col))
+
+
+def add_months(value: DateLike, months: int) -> dt.date:
+    """Calendar month arithmetic, clamping to the month's last day."""
+    d = as_date(value)
+    total = d.year * 12 + (d.month - 1) + months
+    y, m = divmod(total, 12)
+    m += 1
+    nxt = dt.date(y + (m == 12), m % 12 + 1, 1)
+    last = (nxt - dt.timedelta(days=1)).day
+    return dt.date(y, m, min(d.day, last))
