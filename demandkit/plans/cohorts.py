@@ -146,9 +146,29 @@ SELECT * FROM d WHERE item_id IN (SELECT item_id FROM ({SELECT_REGULAR_SQL}) WHE
 
 
 def cohort_share(spark: SparkSession, data_dir: str, end=EXPERIMENT_END) -> DataFrame:
-    """Items kept by each successive cohort, as a percent of all candidates."""
-    regular = regular_profile(spark, data_dir, end).select("item_id", F.col("selected").alias("regular"))
-    low_zero = C.select_low_zero_share(dense_weekly(spark, data_dir)).select("item_id", F.col("selected").alias("lz"))
+    """Items kept by each successive cohort, as a percent of all candidates.
+
+    Bookings are scanned and de-duplicated once: one daily roll-up covers
+    both ranges and is written to the shared folder; the regular cohort
+    reads its days from it and the weekly series is summed from the same
+    daily rows.
+    """
+    from demandkit.session import checkpointed
+    from demandkit.functions.dates import week_start
+    from demandkit.operators import series as G
+    from demandkit.operators import sales as S
+    from demandkit.plans.common import EXPERIMENT_START
+
+    lo, hi = regular_range(end)
+    wlo, whi = S.whole_week_bounds(EXPERIMENT_START, end)
+    both = checkpointed(daily(spark, data_dir, min(lo, wlo), max(hi, whi)))
+    d = F.col("service_date")
+    daily_rows = both.where((d >= F.lit(lo)) & (d < F.lit(hi)))
+    weekly_rows = both.where((d >= F.lit(wlo)) & (d < F.lit(whi))).groupBy(
+        "item_id", week_start("service_date").alias("week_start")).agg(F.sum("qty").alias("qty"))
+    dense = G.fill_gaps_until(weekly_rows, ["item_id"], "week_start", whi)
+    regular = C.select_regular(daily_rows).select("item_id", F.col("selected").alias("regular"))
+    low_zero = C.select_low_zero_share(dense).select("item_id", F.col("selected").alias("lz"))
     flags = regular.join(low_zero, "item_id", "left").select(
         F.lit(True).alias("all"), "regular", (F.col("regular") & F.coalesce(F.col("lz"), F.lit(False))).alias(
             "regular_low_zero"))

@@ -106,7 +106,9 @@ FROM (SELECT DISTINCT item_id FROM ({DENSE_DAILY_SQL}))
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shared model's training table for every item-day with a full year of history."""
-    return X.assemble_features(dense_daily(spark, data_dir))
+    from demandkit.session import checkpointed
+
+    return X.assemble_features(checkpointed(dense_daily(spark, data_dir)))
 
 
 def _shifted(agg: str, col: str, w: int) -> str:

@@ -152,10 +152,10 @@ def gbt_forecast(dense: DataFrame, cutoff, horizon: int = 90, max_iter: int = 50
     """
     from pyspark.ml.feature import VectorAssembler
 
-    from demandkit.session import shared_dir
+    from demandkit.session import checkpointed
 
-    shared_dir(dense.sparkSession)
     c = as_date(cutoff)
+    dense = checkpointed(dense.where(F.col(DATE) < F.lit(c)))
     panel = Fc.extend_panel(dense, KEYS, DATE, "qty", c, horizon)
     first = panel.where(F.col("_role") == "history").groupBy(*KEYS).agg(F.min(DATE).alias("_first"))
     panel = panel.join(first, KEYS)

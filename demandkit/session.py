@@ -53,3 +53,15 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, inside the shared folder."""
     return f"{shared_dir(spark)}/demandkit/{job}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from the files.
+
+    Used where several branches of one job read the same derived table (for
+    example a dense series feeding both features and series codes): the
+    expensive upstream work runs once, lineage is cut, and a lost executor
+    does not force recomputing it from the raw tables.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
