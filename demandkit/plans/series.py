@@ -301,3 +301,27 @@ SELECT item_id, COUNT(*) AS n_weeks, SUM(abs(forecast_h4 - qty)) AS abs_error, S
        SUM(abs(forecast_h4 - qty)) / NULLIF(SUM(qty), 0) AS wape, SUM(forecast_h4 - qty) / NULLIF(SUM(qty), 0) AS bias
 FROM ({GROWTH_SCALED_FORECAST_SQL}) WHERE forecast_h4 IS NOT NULL GROUP BY 1
 """
+
+
+def growth_forecast_accuracy_by_horizon(spark: SparkSession, data_dir: str, horizons=(4, 8, 12)) -> DataFrame:
+    """Per item and horizon, WAPE and bias of the growth-scaled weekly baseline.
+
+    Compares the three factor lags on the weeks each can forecast, to choose
+    how far ahead the baseline stays usable. Horizons are unpivoted into one
+    long table so all are scored in the same aggregate.
+    """
+    fc = growth_scaled_forecast(spark, data_dir)
+    long = fc.select("item_id", "week_start", "qty", F.explode(F.array(*[
+        F.struct(F.lit(h).alias("horizon"), F.col(f"forecast_h{h}").alias("forecast")) for h in horizons
+    ])).alias("_h")).select("item_id", "week_start", "qty", "_h.*").where(F.col("forecast").isNotNull())
+    return M.series_metrics(long, ["item_id", "horizon"], "qty", "forecast", count_col="n_weeks")
+
+
+GROWTH_FORECAST_ACCURACY_BY_HORIZON_SQL = f"""
+WITH f AS ({GROWTH_SCALED_FORECAST_SQL}),
+l AS (SELECT item_id, 4 AS horizon, qty, forecast_h4 AS fc FROM f UNION ALL
+      SELECT item_id, 8, qty, forecast_h8 FROM f UNION ALL SELECT item_id, 12, qty, forecast_h12 FROM f)
+SELECT item_id, horizon, COUNT(*) AS n_weeks, SUM(abs(fc - qty)) AS abs_error, SUM(qty) AS actual_total,
+       SUM(abs(fc - qty)) / NULLIF(SUM(qty), 0) AS wape, SUM(fc - qty) / NULLIF(SUM(qty), 0) AS bias
+FROM l WHERE fc IS NOT NULL GROUP BY 1, 2
+"""

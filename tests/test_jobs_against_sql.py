@@ -48,6 +48,7 @@ CASES = [
     (series.yoy_scaling_factor_multi, series.YOY_SCALING_FACTOR_MULTI_SQL, False),
     (series.growth_scaled_forecast, series.GROWTH_SCALED_FORECAST_SQL, False),
     (series.weekly_baseline_accuracy, series.WEEKLY_BASELINE_ACCURACY_SQL, False),
+    (series.growth_forecast_accuracy_by_horizon, series.GROWTH_FORECAST_ACCURACY_BY_HORIZON_SQL, False),
     (cohorts.select_regular, cohorts.SELECT_REGULAR_SQL, False),
     (cohorts.select_by_daily_rate, cohorts.SELECT_BY_DAILY_RATE_SQL, False),
     (cohorts.select_trending, cohorts.SELECT_TRENDING_SQL, False),
