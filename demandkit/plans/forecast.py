@@ -173,6 +173,9 @@ def gbt_forecast(dense: DataFrame, cutoff, horizon: int = 90, max_iter: int = 50
     # surviving executor loss) and sized so rounds are not task-bound.
     train = train.checkpoint(eager=True)
     n = train.count()
+    if n == 0:
+        # No series has a year of history before the cutoff: nothing to forecast.
+        return feats.where(F.lit(False)).select(*KEYS, DATE, F.lit(None).cast("double").alias("forecast"))
     train = train.repartition(Fc.training_partitions(n)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = Fc.gbt_regressor(max_iter, depth, step).fit(train)
@@ -232,10 +235,14 @@ CHAINS = {
 
 
 def compare_transform_chains(spark: SparkSession, data_dir: str, cutoff="2026-04-01", horizon: int = 90,
-                             max_iter: int = 100, target_year: int = 2025) -> DataFrame:
+                             max_iter: int = 100, target_year: int = 2025, min_growth: float = 0.0,
+                             min_prior_total: int = 100) -> DataFrame:
     """Score the shared tree model under four target chains on the trending-item panel.
 
-    The panel is the items flagged by the trending selection; each chain is
+    The panel is the items growing from the prior year (weighted growth at
+    least ``min_growth`` on a prior-year total of at least
+    ``min_prior_total``, the trending selection with looser defaults so the
+    panel is not empty on modest data); each chain is
     trained on the same rows before the cutoff and scored on the next
     ``horizon`` days against booked tickets. Rows whose chain takes the log
     of a value at or below -1 cannot be trained on; they are counted.
@@ -244,7 +251,8 @@ def compare_transform_chains(spark: SparkSession, data_dir: str, cutoff="2026-04
     from demandkit.plans.common import daily
 
     lo, hi = dt.date(target_year - 1, 1, 1), dt.date(target_year + 1, 1, 1)
-    trending = C.select_trending(daily(spark, data_dir, lo, hi), target_year).where("selected").select("item_id")
+    trending = C.select_trending(daily(spark, data_dir, lo, hi), target_year, min_growth, min_prior_total).where(
+        "selected").select("item_id")
     dense = dense_daily(spark, data_dir).join(trending, "item_id", "left_semi")
     c = as_date(cutoff)
     actual = dense.where((F.col(DATE) >= F.lit(c)) & (F.col(DATE) < F.lit(c + dt.timedelta(days=horizon))))

@@ -39,8 +39,8 @@ def micro_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MICRO_METRICS_SQL = f"""
 SELECT COUNT(*) AS n_rows,
-       round_even(SUM(abs(forecast_archive - actual_sales)) / NULLIF(SUM(actual_sales), 0), 2) AS wape,
-       round_even(SUM(forecast_archive - actual_sales) / NULLIF(SUM(actual_sales), 0), 2) AS bias
+       round_even(round(SUM(abs(forecast_archive - actual_sales)) / NULLIF(SUM(actual_sales), 0), 10), 2) AS wape,
+       round_even(round(SUM(forecast_archive - actual_sales) / NULLIF(SUM(actual_sales), 0), 10), 2) AS bias
 FROM ({_KEPT})
 """
 
@@ -66,7 +66,7 @@ def macro_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MACRO_METRICS_SQL = f"""
 SELECT COUNT(wape) AS n_series, COUNT(*) FILTER (WHERE wape IS NULL) AS n_null,
-       AVG(round_even(wape, 2)) AS wape, AVG(round_even(bias, 2)) AS bias
+       AVG(round_even(round(wape, 10), 2)) AS wape, AVG(round_even(round(bias, 10), 2)) AS bias
 FROM ({SERIES_METRICS_SQL})
 """
 
