@@ -166,7 +166,13 @@ def gbt_forecast(dense: DataFrame, cutoff, horizon: int = 90, max_iter: int = 50
     codes = X.encode_series(dense.where(F.col(DATE) < F.lit(c)), KEYS[0])
     feats = feats.join(codes, KEYS[0], "left").withColumn("is_weekend", F.col("is_weekend").cast("double"))
     assembler = VectorAssembler(inputCols=X.FEATURE_COLUMNS, outputCol="features", handleInvalid="keep")
-    train = assembler.transform(feats.where(F.col("_train") & F.col("_target").isNotNull())).select(
+    # A chain can leave a target undefined (log of a value at or below -1);
+    # rows whose target or features are undefined are left out of training
+    # and get no forecast.
+    complete = F.col("_target").isNotNull()
+    for c in X.FEATURE_COLUMNS:
+        complete = complete & F.col(c).isNotNull()
+    train = assembler.transform(feats.where(F.col("_train") & complete)).select(
         "features", F.col("_target").alias("label"))
     # Boosting scans the training table once per tree level; it is written
     # to the shared checkpoint folder once (cutting the feature lineage,
@@ -182,7 +188,10 @@ def gbt_forecast(dense: DataFrame, cutoff, horizon: int = 90, max_iter: int = 50
     finally:
         train.unpersist()
     trained = feats.where("_train").select(*KEYS).distinct()
-    future = feats.where(F.col("_role") == "future").join(trained, KEYS, "left_semi")
+    ready = F.lit(True)
+    for c in X.FEATURE_COLUMNS:
+        ready = ready & F.col(c).isNotNull()
+    future = feats.where((F.col("_role") == "future") & ready).join(trained, KEYS, "left_semi")
     pred = model.transform(assembler.transform(future))
     return pred.select(*KEYS, DATE, R.invert_chain(F.col("prediction"), list(steps)).alias("forecast"))
 
