@@ -51,7 +51,7 @@ class Encoder:
 
     def words(self, text: str) -> bytes:
         words = text.split()
-        if new := list(set(words) - self.known.keys()):
+        if new := list(set(words).difference(self.known)):
             if len(self.known) > self.cache_size:
                 self.known.clear()
                 new = list(set(words))

@@ -83,11 +83,11 @@ def token_counts(
 
         def tokens(text: str) -> int:
             chunks = CHUNK.findall(text)
-            if new := list(set(chunks) - known.keys()):
+            if new := list(set(chunks).difference(known)):
                 if len(known) > table_size + cache_size:
                     known.clear()
                     known.update(table.value)
-                    new = list(set(chunks) - known.keys())
+                    new = list(set(chunks).difference(known))
                 encoded = tokenizer.encode_batch_fast(new, add_special_tokens=False)
                 known.update(zip(new, map(len, encoded), strict=True))
             return sum(map(known.__getitem__, chunks))
