@@ -36,13 +36,14 @@ _tokenizers: dict[str, object] = {}
 class Encoder:
     """Token ids of a text as little-endian 32-bit integers, word by word from a bounded cache.
 
-    For tokenizers that drop white space and never merge across it.
+    For tokenizers that drop white space, never merge across it, and keep letters apart from other signs.
     """
 
     def __init__(self, path: str, cache_size: int):
         if path not in _tokenizers:
             _tokenizers[path] = load_tokenizer(path)
         self.tokenizer, self.known, self.cache_size = _tokenizers[path], _known.setdefault(path, {}), cache_size
+        self.folds_case = self.ids(["A"]) == self.ids(["a"])
 
     def encode(self, text: str) -> bytes:
         if any(c in text for c in _SEPARATORS):
@@ -55,9 +56,22 @@ class Encoder:
             if len(self.known) > self.cache_size:
                 self.known.clear()
                 new = list(set(words))
-            self.known.update(zip(new, self.ids(new), strict=True))
+            self.learn(new)
         return b"".join(map(self.known.__getitem__, words))
 
+    def learn(self, new: list[str]) -> None:
+        """Encode new words; letters before a comma or full stop, in either case, only once."""
+        known, stems = self.known, {}
+        for word in new:
+            stem = word[:-1] if word[-1] in ",." else word
+            if stem.isascii() and stem.isalpha():
+                stems[word] = stem.lower() if self.folds_case else stem
+            elif stem != word and stem.isalpha():
+                stems[word] = stem
+        plain = list({",", ".", *(stems.get(w, w) for w in new)}.difference(known))
+        known.update(zip(plain, self.ids(plain), strict=True))
+        known.update((w, known[s] + known[w[-1]] if w[-1] in ",." else known[s]) for w, s in stems.items())
+
     def ids(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
@@ -155,7 +169,7 @@ def pack_documents(
     pool_tokens: int = 1 << 20,
     step_tokens: int = 1 << 16,
     open_steps: int = 8,
-    cache_size: int = 1_000_000,
+    cache_size: int = 1_500_000,
 ) -> DataFrame:
     """Pack every document, ended by ``end_id``, into sequences of at most ``tiers[0]`` tokens.
 
