@@ -67,14 +67,9 @@ def earliest_request(requests: DataFrame) -> DataFrame:
     return requests.groupBy("booking_id").agg(F.min("cancelled_ts").alias("request_cancelled_ts"))
 
 
-def change_events(changes: DataFrame, options: DataFrame) -> DataFrame:
-    """The change log with each event once and the option's item attached.
-
-    Options map to items through the option table (NULL when unknown).
-    """
-    ev = changes.dropDuplicates(["change_seq"])
-    items = options.select("option_id", "item_id")
-    return ev.join(items, "option_id", "left")
+def with_items(rows: DataFrame, options: DataFrame) -> DataFrame:
+    """Attach the option's item (NULL when unknown); meant for rows that are already reduced."""
+    return rows.join(options.select("option_id", "item_id"), "option_id", "left")
 
 
 def cdc_state_as_of(events: DataFrame, as_of_end: dt.datetime | DateLike, drop_deletes_first: bool = False) -> DataFrame:
@@ -85,13 +80,13 @@ def cdc_state_as_of(events: DataFrame, as_of_end: dt.datetime | DateLike, drop_d
     dropped. ``drop_deletes_first=True`` reproduces the older behaviour of
     discarding delete events before ranking, which revives deleted bookings.
     The latest version is found with ``max_by`` in one grouped aggregate
-    (partial per task), not a window sort.
+    (partial per task), not a window sort; repeated events don't change it.
     """
     end = ts_lit(as_of_end)
     e = events.where(F.col("change_ts") < end)
     if drop_deletes_first:
         e = e.where(F.col("operation") != "d")
-    cols = ["item_id", "option_id", "service_ts", "status", "cancelled_ts", "qty", "price", "is_fraud",
+    cols = ["option_id", "service_ts", "status", "cancelled_ts", "qty", "price", "is_fraud",
             "operation", "change_ts"]
     latest = e.groupBy("booking_id").agg(
         F.max_by(F.struct(*cols), F.struct("change_ts", "change_seq")).alias("_v"))
@@ -104,7 +99,8 @@ def version_days(events: DataFrame, event_time: Column) -> DataFrame:
 
     Versions are ordered by event time, then log position. Version i is the
     state on days ``[date(t_i), date(t_next) - 1]``; the last version stays
-    the state from its day on (``to_day`` NULL).
+    the state from its day on (``to_day`` NULL). Of a repeated event only the
+    last copy holds for any day.
     """
     w = Window.partitionBy("booking_id").orderBy("_t", "change_seq")
     e = events.withColumn("_t", event_time)
@@ -113,7 +109,7 @@ def version_days(events: DataFrame, event_time: Column) -> DataFrame:
     return e.where(F.col("to_day").isNull() | (F.col("to_day") >= F.col("from_day")))
 
 
-def booking_curve_from_cdc(events: DataFrame, service_start: DateLike, service_end: DateLike,
+def booking_curve_from_cdc(events: DataFrame, options: DataFrame, service_start: DateLike, service_end: DateLike,
                            max_lead: int = 180) -> DataFrame:
     """Active tickets per (item, service date, days before) rebuilt from the change log.
 
@@ -132,10 +128,10 @@ def booking_curve_from_cdc(events: DataFrame, service_start: DateLike, service_e
                       & (d >= F.lit(lo)) & (d < F.lit(hi)))
     first = F.greatest(F.col("from_day"), F.date_sub(d, max_lead))
     last = F.least(F.coalesce(F.col("to_day"), F.date_sub(d, 1)), F.date_sub(d, 1))
-    ranges = counted.select("item_id", d.alias("service_date"), first.alias("_a"), last.alias("_b"), "qty").where(
+    ranges = counted.select("option_id", d.alias("service_date"), first.alias("_a"), last.alias("_b"), "qty").where(
         F.col("_a") <= F.col("_b"))
-    ranges = ranges.groupBy("item_id", "service_date", "_a", "_b").agg(
-        F.sum("qty").alias("_q"), F.count(F.lit(1)).alias("_n"))
+    ranges = with_items(ranges.groupBy("option_id", "service_date", "_a", "_b").agg(
+        F.sum("qty").alias("_q"), F.count(F.lit(1)).alias("_n")), options)
     steps = ranges.select(
         "item_id", "service_date",
         F.explode(F.array(

@@ -18,7 +18,7 @@ def duplicate_key_report(df: DataFrame, keys: list[str]) -> DataFrame:
     """Row count, distinct key count (NULL is a value) and whether they differ."""
     per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     return per_key.agg(
-        F.sum("_n").cast("long").alias("row_count"), F.count(F.lit(1)).alias("distinct_keys")
+        F.coalesce(F.sum("_n").cast("long"), F.lit(0)).alias("row_count"), F.count(F.lit(1)).alias("distinct_keys")
     ).select("row_count", "distinct_keys", (F.col("row_count") != F.col("distinct_keys")).alias("has_duplicates"))
 
 

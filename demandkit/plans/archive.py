@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandkit.functions.dates import as_date
 from demandkit.operators import archive as A
 from demandkit.plans.common import DAILY_SALES_SQL, daily, load
 
@@ -60,13 +63,20 @@ WHERE a.service_date >= DATE '2025-01-01' AND a.service_date < DATE '2026-04-01'
 """
 
 
+def served_between(archive: DataFrame) -> tuple:
+    """First and last service date of archive rows, to bound the bookings read beside them."""
+    first, last = archive.agg(F.min("service_date"), F.max("service_date")).first()
+    return (first, last) if first else ("1970-01-01", "1970-01-01")
+
+
 def aligned(spark: SparkSession, data_dir: str, snapshot="2026-01-01", season_days: int = 364) -> DataFrame:
     """A run's forecasts next to booked sales and a same-weekday-last-year forecast."""
     (archive,) = load(spark, data_dir, "forecast_archive")
-    d = daily(spark, data_dir)
+    run = archive.where(F.col("snapshot_date") == F.lit(snapshot).cast("date"))
+    first, last = served_between(run)
+    d = daily(spark, data_dir, as_date(first) - dt.timedelta(days=season_days), last, end_inclusive=True)
     model = d.select("item_id", F.date_add("service_date", season_days).alias("service_date"),
                      F.col("qty").alias("forecast_model"))
-    run = archive.where(F.col("snapshot_date") == F.lit(snapshot).cast("date"))
     return A.align_forecasts(run, d, model)
 
 
@@ -87,7 +97,7 @@ WHERE a.snapshot_date = DATE '2026-01-01'
 def reconcile_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often archived actuals disagree with tickets from bookings."""
     (archive,) = load(spark, data_dir, "forecast_archive")
-    return A.reconcile_actuals(archive, daily(spark, data_dir))
+    return A.reconcile_actuals(archive, daily(spark, data_dir, *served_between(archive), end_inclusive=True))
 
 
 RECONCILE_ACTUALS_SQL = f"""
@@ -102,7 +112,7 @@ FROM j
 def forecast_coverage(spark: SparkSession, data_dir: str, before="2026-07-01") -> DataFrame:
     """Coverage of the archive by booked sales, and uncovered rows reporting tickets."""
     (archive,) = load(spark, data_dir, "forecast_archive")
-    return A.forecast_coverage(archive, daily(spark, data_dir), before)
+    return A.forecast_coverage(archive, daily(spark, data_dir, *served_between(archive), end_inclusive=True), before)
 
 
 FORECAST_COVERAGE_SQL = f"""

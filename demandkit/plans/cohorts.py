@@ -17,7 +17,7 @@ from demandkit.plans.common import (
     dense_weekly,
     load,
 )
-from demandkit.session import new_run_dir
+from demandkit.session import checkpointed, new_run_dir
 from demandkit.sources.sinks import write_parquet
 
 
@@ -34,7 +34,7 @@ def select_regular(spark: SparkSession, data_dir: str, end=EXPERIMENT_END, years
     The selected cohort is written with its range and creation time.
     """
     lo, hi = regular_range(end, years, buffer_months)
-    prof = C.select_regular(daily(spark, data_dir, lo, hi), years, min_mean, min_share)
+    prof = checkpointed(C.select_regular(daily(spark, data_dir, lo, hi), years, min_mean, min_share))
     out = out_dir or new_run_dir(spark, "select_regular")
     stamp = (created_at or dt.datetime.now()).replace(microsecond=0).isoformat(sep=" ")
     cohort = prof.where("selected").select(
@@ -44,11 +44,6 @@ def select_regular(spark: SparkSession, data_dir: str, end=EXPERIMENT_END, years
     return prof
 
 
-def regular_profile(spark: SparkSession, data_dir: str, end=EXPERIMENT_END) -> DataFrame:
-    lo, hi = regular_range(end)
-    return C.select_regular(daily(spark, data_dir, lo, hi))
-
-
 SELECT_REGULAR_SQL = f"""
 WITH d AS (SELECT * FROM ({DAILY_SALES_SQL}) WHERE service_date >= DATE '2022-12-01' AND service_date < DATE '2026-06-01'),
 p AS (SELECT item_id, MIN(service_date) AS first_date, MAX(service_date) AS last_date,
@@ -153,7 +148,6 @@ def cohort_share(spark: SparkSession, data_dir: str, end=EXPERIMENT_END) -> Data
     reads its days from it and the weekly series is summed from the same
     daily rows.
     """
-    from demandkit.session import checkpointed
     from demandkit.functions.dates import week_start
     from demandkit.operators import series as G
     from demandkit.operators import sales as S

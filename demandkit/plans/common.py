@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from demandkit.functions.dates import DateLike
 from demandkit.operators import sales as S
@@ -21,24 +21,27 @@ def load(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 
 
 def active_sales(spark: SparkSession, data_dir: str, start: DateLike | None = None, end: DateLike | None = None,
-                 end_inclusive: bool = False) -> DataFrame:
+                 end_inclusive: bool = False, where: Column | None = None) -> DataFrame:
+    """Active bookings; ``where`` filters before copies are removed, so it reaches the scan."""
     bookings, statuses = load(spark, data_dir, "bookings", "statuses")
+    if where is not None:
+        bookings = bookings.where(where)
     return S.active_sales(bookings, statuses, start, end, end_inclusive)
 
 
 def daily(spark: SparkSession, data_dir: str, start: DateLike | None = None, end: DateLike | None = None,
-          end_inclusive: bool = False) -> DataFrame:
+          end_inclusive: bool = False, where: Column | None = None) -> DataFrame:
     """Daily active tickets per item and service date."""
-    return S.daily_sales(active_sales(spark, data_dir, start, end, end_inclusive))
+    return S.daily_sales(active_sales(spark, data_dir, start, end, end_inclusive, where))
 
 
 def weekly(spark: SparkSession, data_dir: str, start: DateLike | None = None, end: DateLike | None = None) -> DataFrame:
     return S.weekly_sales(active_sales(spark, data_dir, start, end))
 
 
-def dense_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every day from each item's first to last active sale, missing as 0."""
-    return G.fill_gaps(daily(spark, data_dir), ["item_id"], "service_date")
+def dense_daily(spark: SparkSession, data_dir: str, before: DateLike | None = None) -> DataFrame:
+    """Every day from each item's first to last active sale (served ``before`` a date), missing as 0."""
+    return G.fill_gaps(daily(spark, data_dir, end=before), ["item_id"], "service_date")
 
 
 def dense_weekly(spark: SparkSession, data_dir: str, start: DateLike = EXPERIMENT_START,

@@ -13,8 +13,8 @@ from demandkit.operators import features as X
 from demandkit.operators import forecast as Fc
 from demandkit.operators import metrics as M
 from demandkit.operators import transforms as R
-from demandkit.plans.common import DENSE_DAILY_SQL, DENSE_WEEKLY_SQL, dense_daily, dense_weekly, load
-from demandkit.session import new_run_dir
+from demandkit.plans.common import DENSE_DAILY_SQL, DENSE_WEEKLY_SQL, daily, dense_daily, dense_weekly, load
+from demandkit.session import checkpointed, new_run_dir
 from demandkit.sources.sinks import write_parquet
 
 KEYS = ["item_id"]
@@ -100,32 +100,30 @@ FROM g LEFT JOIN d h ON h.item_id = g.item_id AND h.service_date = g.service_dat
 """
 
 
-def holdout_scores(panel: DataFrame, horizon: int = 90, season: int = 364):
-    """Seasonal-average holdout on a log-then-standardised target; returns (forecasts, scores).
+def holdout_forecasts(panel: DataFrame, horizon: int = 90, season: int = 364) -> DataFrame:
+    """Seasonal-average forecasts of held-out days on a log-then-standardised target, in tickets.
 
     The panel's last ``horizon`` dates are the test period for every series.
     Transforms are fitted on training rows only and inverted in reverse
-    order before scoring in tickets.
+    order.
     """
     split = Fc.split_last_horizon(panel, DATE, horizon).withColumn("_train", F.col("split") == "train")
     chained = R.apply_chain(split, KEYS, DATE, "qty", ["log", "scale"], "_train")
     history = chained.where("_train").select(*KEYS, DATE, F.col("_y").alias("_hz"))
     test = chained.where(~F.col("_train"))
     fz = Fc.lookback(test, history, KEYS, DATE, "_hz", lambda d: F.date_sub(d, season), out_col="_fz")
-    fc = fz.where(F.col("_fz").isNotNull()).select(*KEYS, DATE, "qty", R.invert_chain(F.col("_fz"), ["log", "scale"])
-                                                  .alias("forecast"))
-    scores = M.series_metrics(fc, KEYS, "qty", "forecast", count_col="n_days")
-    return fc, scores
+    return fz.where(F.col("_fz").isNotNull()).select(
+        *KEYS, DATE, "qty", R.invert_chain(F.col("_fz"), ["log", "scale"]).alias("forecast"))
 
 
 def holdout_evaluate(spark: SparkSession, data_dir: str, panel_end="2026-06-01", horizon: int = 90,
                      out_dir: str | None = None) -> DataFrame:
     """Hold out the last 90 days of every series, forecast, invert, score; write forecasts and scores."""
     panel = dense_daily(spark, data_dir).where(F.col(DATE) < F.lit(panel_end).cast("date"))
-    fc, scores = holdout_scores(panel, horizon)
     out = out_dir or new_run_dir(spark, "holdout_evaluate")
-    write_parquet(fc, f"{out}/forecasts", overwrite=True)
-    write_parquet(scores, f"{out}/scores", overwrite=True)
+    write_parquet(holdout_forecasts(checkpointed(panel), horizon), f"{out}/forecasts", overwrite=True)
+    written = spark.read.parquet(f"{out}/forecasts")
+    write_parquet(M.series_metrics(written, KEYS, "qty", "forecast", count_col="n_days"), f"{out}/scores", overwrite=True)
     return spark.read.parquet(f"{out}/scores")
 
 
@@ -152,8 +150,6 @@ def gbt_forecast(dense: DataFrame, cutoff, horizon: int = 90, max_iter: int = 50
     """
     from pyspark.ml.feature import VectorAssembler
 
-    from demandkit.session import checkpointed
-
     c = as_date(cutoff)
     dense = checkpointed(dense.where(F.col(DATE) < F.lit(c)))
     panel = Fc.extend_panel(dense, KEYS, DATE, "qty", c, horizon)
@@ -199,40 +195,58 @@ def gbt_forecast(dense: DataFrame, cutoff, horizon: int = 90, max_iter: int = 50
 def global_gbt_forecast(spark: SparkSession, data_dir: str, cutoff="2026-04-01", horizon: int = 90,
                         max_iter: int = 500) -> DataFrame:
     """One boosted-tree model over all items forecasting 90 days of daily tickets."""
-    return gbt_forecast(dense_daily(spark, data_dir), cutoff, horizon, max_iter)
+    return gbt_forecast(dense_daily(spark, data_dir, before=cutoff), cutoff, horizon, max_iter)
+
+
+def score_on_shared_days(forecasts: dict[str, DataFrame], actual: DataFrame) -> DataFrame:
+    """Score rival forecasts (keys, date, ``forecast``) on the days of ``actual`` that all of them cover.
+
+    One row per name, also if nothing is shared: ``n_rows`` scored days,
+    ``n_missing`` days of ``actual`` without this forecast, pooled WAPE and
+    bias, and the mean WAPE over ``n_series`` series.
+    """
+    wide = actual.select(*KEYS, DATE, "qty")
+    for name, rows in forecasts.items():
+        wide = wide.join(rows.select(*KEYS, DATE, F.col("forecast").alias(name)), [*KEYS, DATE], "left")
+    shared = F.lit(True)
+    for name in forecasts:
+        shared = shared & F.col(name).isNotNull()
+    pairs = F.array(*[F.struct(F.lit(n).alias("forecast_name"), F.col(n).cast("double").alias("forecast")) for n in forecasts])
+    long = checkpointed(wide.select(*KEYS, "qty", shared.alias("shared"), F.explode(pairs).alias("p")).select(
+        *KEYS, "qty", "shared", "p.*"))
+    missing = long.groupBy("forecast_name").agg(F.count_if(F.col("forecast").isNull()).alias("n_missing"))
+    scored = long.where("shared")
+    pooled = M.series_metrics(scored, ["forecast_name"], "qty", "forecast").select(
+        "forecast_name", "n_rows", F.col("wape").alias("wape_micro"), F.col("bias").alias("bias_micro"))
+    macro = M.series_metrics(scored, ["forecast_name", *KEYS], "qty", "forecast").groupBy("forecast_name").agg(
+        F.count(F.lit(1)).alias("n_series"), F.avg("wape").alias("wape_macro"))
+    out = actual.sparkSession.createDataFrame([(n,) for n in forecasts], "forecast_name string")
+    for part in (pooled, missing, macro):
+        out = out.join(part, "forecast_name", "left")
+    return out.fillna(0, ["n_rows", "n_missing", "n_series"])
 
 
 def regular_forecast_benchmark(spark: SparkSession, data_dir: str, cutoff="2026-04-01", horizon: int = 90,
                                max_iter: int = 500) -> DataFrame:
     """The tree model on the regular cohort against the archived run made at the cutoff.
 
-    Both forecasts are scored against booked tickets (0 on days without
-    sales) on the item-days where both exist: pooled and per-item WAPE and
-    bias per forecast.
+    The cohort and the model know only sales before the cutoff. Both forecasts
+    are scored against booked tickets (0 on days without sales) on the
+    item-days where both exist.
     """
     from demandkit.operators import cohorts as C
     from demandkit.plans.cohorts import regular_range
-    from demandkit.plans.common import daily
 
-    lo, hi = regular_range()
-    regular = C.select_regular(daily(spark, data_dir, lo, hi)).where("selected").select("item_id")
-    dense = dense_daily(spark, data_dir).join(regular, "item_id", "left_semi")
-    model = gbt_forecast(dense, cutoff, horizon, max_iter)
+    regular = C.select_regular(daily(spark, data_dir, *regular_range(cutoff))).where("selected").select("item_id")
+    model = gbt_forecast(
+        dense_daily(spark, data_dir, before=cutoff).join(regular, "item_id", "left_semi"), cutoff, horizon, max_iter)
     (archive,) = load(spark, data_dir, "forecast_archive")
-    run = archive.where(F.col("snapshot_date") == F.lit(cutoff).cast("date")).select(
-        "item_id", "service_date", F.col("forecast").alias("archive"))
-    sales = daily(spark, data_dir).select("item_id", "service_date", F.col("qty").alias("_q"))
-    both = model.withColumnRenamed("forecast", "model").join(run, ["item_id", "service_date"], "inner").join(
-        sales, ["item_id", "service_date"], "left").withColumn("actual", F.coalesce(F.col("_q"), F.lit(0)))
-    long = both.select("item_id", "service_date", "actual", F.explode(F.array(
-        F.struct(F.lit("model").alias("forecast_name"), F.col("model").alias("forecast")),
-        F.struct(F.lit("archive").alias("forecast_name"), F.col("archive").alias("forecast")))).alias("_f")).select(
-        "item_id", "service_date", "actual", "_f.*").where(F.col("forecast").isNotNull())
-    per = M.series_metrics(long, ["forecast_name", "item_id"], "actual", "forecast")
-    pooled = M.series_metrics(long, ["forecast_name"], "actual", "forecast").select(
-        "forecast_name", "n_rows", F.col("wape").alias("wape_micro"), F.col("bias").alias("bias_micro"))
-    macro = per.groupBy("forecast_name").agg(F.count(F.lit(1)).alias("n_series"), F.avg("wape").alias("wape_macro"))
-    return pooled.join(macro, "forecast_name", "left")
+    c = as_date(cutoff)
+    run = archive.where(F.col("snapshot_date") == F.lit(c)).join(regular, "item_id", "left_semi").where(
+        (F.col(DATE) >= F.lit(c)) & (F.col(DATE) < F.lit(c + dt.timedelta(days=horizon))))
+    sales = daily(spark, data_dir, c, c + dt.timedelta(days=horizon))
+    actual = run.select(*KEYS, DATE).join(sales, [*KEYS, DATE], "left").fillna(0, ["qty"])
+    return score_on_shared_days({"model": model, "archive": run}, actual)
 
 
 CHAINS = {
@@ -244,35 +258,21 @@ CHAINS = {
 
 
 def compare_transform_chains(spark: SparkSession, data_dir: str, cutoff="2026-04-01", horizon: int = 90,
-                             max_iter: int = 100, target_year: int = 2025, min_growth: float = 0.0,
-                             min_prior_total: int = 100) -> DataFrame:
+                             max_iter: int = 500, target_year: int = 2025, **selection) -> DataFrame:
     """Score the shared tree model under four target chains on the trending-item panel.
 
-    The panel is the items growing from the prior year (weighted growth at
-    least ``min_growth`` on a prior-year total of at least
-    ``min_prior_total``, the trending selection with looser defaults so the
-    panel is not empty on modest data); each chain is
-    trained on the same rows before the cutoff and scored on the next
-    ``horizon`` days against booked tickets. Rows whose chain takes the log
-    of a value at or below -1 cannot be trained on; they are counted.
+    ``selection`` overrides the thresholds of the trending selection. Every
+    chain trains on sales before the cutoff and is scored on the same days of
+    the next ``horizon``: those that all chains could forecast. A chain can't
+    use rows where it takes the log of a value at or below -1; the days that
+    it lost are in ``n_missing``. There are four rows even if no item trends.
     """
     from demandkit.operators import cohorts as C
-    from demandkit.plans.common import daily
 
     lo, hi = dt.date(target_year - 1, 1, 1), dt.date(target_year + 1, 1, 1)
-    trending = C.select_trending(daily(spark, data_dir, lo, hi), target_year, min_growth, min_prior_total).where(
-        "selected").select("item_id")
-    dense = dense_daily(spark, data_dir).join(trending, "item_id", "left_semi")
+    trending = C.select_trending(daily(spark, data_dir, lo, hi), target_year, **selection).where("selected").select("item_id")
+    dense = checkpointed(dense_daily(spark, data_dir, before=cutoff).join(trending, "item_id", "left_semi"))
     c = as_date(cutoff)
-    actual = dense.where((F.col(DATE) >= F.lit(c)) & (F.col(DATE) < F.lit(c + dt.timedelta(days=horizon))))
-    results = None
-    for name, steps in CHAINS.items():
-        fc = gbt_forecast(dense, cutoff, horizon, max_iter, steps=steps)
-        scored = fc.join(actual.select(*KEYS, DATE, "qty"), KEYS + [DATE], "inner").where(
-            F.col("forecast").isNotNull())
-        per = M.series_metrics(scored, KEYS, "qty", "forecast")
-        row = per.agg(
-            F.lit(name).alias("chain"), F.count(F.lit(1)).alias("n_series"), F.sum("n_rows").alias("n_rows"),
-            (F.sum("abs_error") / F.sum("actual_total")).alias("wape_micro"), F.avg("wape").alias("wape_macro"))
-        results = row if results is None else results.unionByName(row)
-    return results
+    served = daily(spark, data_dir, c, c + dt.timedelta(days=horizon)).join(trending, "item_id", "left_semi")
+    forecasts = {name: checkpointed(gbt_forecast(dense, cutoff, horizon, max_iter, steps=steps)) for name, steps in CHAINS.items()}
+    return score_on_shared_days(forecasts, served).withColumnRenamed("forecast_name", "chain")

@@ -79,15 +79,11 @@ BOOKING_CURVE_FROM_REQUESTS_SQL = _curve_sql(
     "LEFT JOIN (SELECT booking_id, MIN(cancelled_ts) AS req FROM cancellation_requests GROUP BY 1) r USING (booking_id)")
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    changes, options = load(spark, data_dir, "booking_changes", "tour_options")
-    return H.change_events(changes, options)
-
-
 def booking_curve_from_cdc(spark: SparkSession, data_dir: str, start="2025-01-01", end="2026-01-01",
                            max_lead: int = 180) -> DataFrame:
     """Point-in-time active tickets per item, service date and days before, from the change log."""
-    return H.booking_curve_from_cdc(_events(spark, data_dir), start, end, max_lead)
+    changes, options = load(spark, data_dir, "booking_changes", "tour_options")
+    return H.booking_curve_from_cdc(changes, options, start, end, max_lead)
 
 
 BOOKING_CURVE_FROM_CDC_SQL = """
@@ -109,8 +105,9 @@ def cdc_state_as_of(spark: SparkSession, data_dir: str, as_of_day="2025-07-20",
                     end="2025-09-01") -> DataFrame:
     """Latest known version of each booking at the end of a past day, for a month of service dates."""
     as_of_end = dt.date.fromisoformat(as_of_day) + dt.timedelta(days=1)
-    state = H.cdc_state_as_of(_events(spark, data_dir), as_of_end)
-    return state.where(day_range("service_ts", start, end)).select(
+    changes, options = load(spark, data_dir, "booking_changes", "tour_options")
+    state = H.cdc_state_as_of(changes, as_of_end).where(day_range("service_ts", start, end))
+    return H.with_items(state, options).select(
         "booking_id", "item_id", "option_id", "service_ts", "status", "cancelled_ts", "qty", "price", "is_fraud",
         "operation", "last_change_ts")
 

@@ -95,7 +95,7 @@ def compare_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _pair_sql(fname: str, fcol: str, aname: str, acol: str) -> str:
     return f"""
-SELECT '{fname}' AS forecast_name, '{aname}' AS actual_name, SUM(n) AS n_rows, SUM(ae) / NULLIF(SUM(act), 0) AS wape_micro,
+SELECT '{fname}' AS forecast_name, '{aname}' AS actual_name, COALESCE(SUM(n), 0) AS n_rows, SUM(ae) / NULLIF(SUM(act), 0) AS wape_micro,
        AVG(ae / NULLIF(act, 0)) AS wape_macro
 FROM (SELECT item_id, COUNT(*) AS n, SUM(abs({fcol} - {acol})) AS ae, SUM({acol}) AS act
       FROM ({ALIGN_FORECASTS_SQL}) WHERE {fcol} IS NOT NULL AND {acol} IS NOT NULL GROUP BY 1)

@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandkit.functions.dates import day_range
+from demandkit.functions.dates import day_range, week_start
+from demandkit.functions.numeric import ratio
 from demandkit.operators import bookings as B
 from demandkit.operators import profile as P
 from demandkit.plans.common import ACTIVE_BOOKINGS_SQL, active_sales, load
@@ -91,8 +92,7 @@ FROM g
 
 def top_by_quantity(spark: SparkSession, data_dir: str, year: int = 2024, k: int = 10) -> DataFrame:
     """The k items with the most active tickets bought in a year."""
-    sales = active_sales(spark, data_dir).where(
-        day_range("booked_ts", dt.date(year, 1, 1), dt.date(year + 1, 1, 1)))
+    sales = active_sales(spark, data_dir, where=day_range("booked_ts", dt.date(year, 1, 1), dt.date(year + 1, 1, 1)))
     per_item = sales.groupBy("item_id").agg(F.sum("qty").alias("qty"))
     return P.top_k(per_item, ["item_id"], "qty", k)
 
@@ -141,7 +141,7 @@ FROM t JOIN o USING (item_id) LEFT JOIN tour_options x ON x.option_id = o.option
 
 def top_by_selling_days(spark: SparkSession, data_dir: str, since="2025-01-01", k: int = 10) -> DataFrame:
     """Items selling on the most distinct purchase dates since a start date."""
-    sales = active_sales(spark, data_dir).where(F.col("booked_ts") >= F.lit(since).cast("timestamp_ntz"))
+    sales = active_sales(spark, data_dir, where=F.col("booked_ts") >= F.lit(since).cast("timestamp_ntz"))
     per_item = sales.groupBy("item_id").agg(
         F.count_distinct(F.to_date("booked_ts")).alias("selling_days"), F.sum("qty").alias("qty"))
     return P.top_k(per_item, ["item_id"], "selling_days", k)
@@ -186,8 +186,7 @@ FROM tours t LEFT JOIN locations l ON l.location_id = t.location_id
 def lead_time_distribution(spark: SparkSession, data_dir: str, year: int = 2024, k: int = 10,
                            max_lead: int = 30) -> DataFrame:
     """For the top sellers of a purchase year, tickets bought n days before service."""
-    sales = active_sales(spark, data_dir).where(
-        day_range("booked_ts", dt.date(year, 1, 1), dt.date(year + 1, 1, 1)))
+    sales = active_sales(spark, data_dir, where=day_range("booked_ts", dt.date(year, 1, 1), dt.date(year + 1, 1, 1)))
     per_item = sales.groupBy("item_id").agg(F.sum("qty").alias("qty"))
     top = P.top_k(per_item, ["item_id"], "qty", k, rank_col=None).select("item_id")
     lead = F.datediff(F.to_date("service_ts"), F.to_date("booked_ts"))
@@ -204,3 +203,59 @@ FROM a WHERE item_id IN (SELECT item_id FROM t)
   AND CAST(service_ts AS DATE) - CAST(booked_ts AS DATE) BETWEEN 1 AND 30
 GROUP BY 1, 2
 """
+
+
+def tickets_kept_by_lead_time(spark: SparkSession, data_dir: str, year: int = 2024, k: int = 10,
+                              max_lead: int = 30) -> DataFrame:
+    """For the top sellers of a purchase year, tickets bought n days before service and how many stayed active."""
+    bookings, statuses = load(spark, data_dir, "bookings", "statuses")
+    bought = B.distinct_bookings(
+        bookings.select("booking_id", "item_id", "service_ts", "booked_ts", "qty", "status_id").where(
+            day_range("booked_ts", dt.date(year, 1, 1), dt.date(year + 1, 1, 1))))
+    bought = bought.withColumn("qty", F.coalesce("qty", F.lit(0)))
+    top = P.top_k(bought.groupBy("item_id").agg(F.sum("qty").alias("qty")), ["item_id"], "qty", k, rank_col=None)
+    active = statuses.where(F.col("status_name") == "active").select("status_id", F.lit(True).alias("_active"))
+    lead = F.datediff(F.to_date("service_ts"), F.to_date("booked_ts"))
+    # ``top`` holds at most k item ids.
+    rows = bought.join(F.broadcast(top.select("item_id")), "item_id", "left_semi").withColumn("lead", lead)
+    rows = rows.where(F.col("lead").between(1, max_lead)).join(active, "status_id", "left")
+    kept = F.sum(F.when(F.col("_active"), F.col("qty")).otherwise(0))
+    per_lead = rows.groupBy("item_id", "lead").agg(F.sum("qty").alias("qty"), kept.alias("active_qty"))
+    return per_lead.withColumn("kept_share", ratio(F.col("active_qty"), F.col("qty")))
+
+
+TICKETS_KEPT_BY_LEAD_TIME_SQL = """
+WITH b AS (SELECT DISTINCT * REPLACE (COALESCE(qty, 0) AS qty) FROM bookings WHERE year(booked_ts) = 2024),
+t AS (SELECT item_id FROM b GROUP BY 1 ORDER BY SUM(qty) DESC, item_id LIMIT 10),
+r AS (SELECT item_id, CAST(CAST(service_ts AS DATE) - CAST(booked_ts AS DATE) AS INTEGER) AS lead, qty,
+             status_id IN (SELECT status_id FROM statuses WHERE status_name = 'active') AS active
+      FROM b WHERE item_id IN (SELECT item_id FROM t))
+SELECT item_id, lead, SUM(qty) AS qty, COALESCE(SUM(qty) FILTER (WHERE active), 0) AS active_qty,
+       COALESCE(SUM(qty) FILTER (WHERE active), 0) / NULLIF(SUM(qty), 0)::DOUBLE AS kept_share
+FROM r WHERE lead BETWEEN 1 AND 30 GROUP BY 1, 2
+"""
+
+
+def page_view_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views, bookings and bookings per view of each item and week, to compare traffic with demand.
+
+    Both logs are counted in one aggregate, so weeks with only one of them stay.
+    """
+    views, bookings = load(spark, data_dir, "page_views", "bookings")
+    viewed = views.select("view_id", "item_id", "view_ts").where("item_id IS NOT NULL").dropDuplicates(["view_id"])
+    booked = B.distinct_bookings(bookings.select("booking_id", "item_id", "booked_ts"))
+    both = viewed.select("item_id", week_start("view_ts").alias("week_start"), F.lit(1).alias("v"), F.lit(0).alias("b"))
+    both = both.union(booked.select("item_id", week_start("booked_ts"), F.lit(0), F.lit(1)))
+    counts = both.groupBy("item_id", "week_start").agg(F.sum("v").alias("views"), F.sum("b").alias("bookings"))
+    return counts.withColumn("conversion", ratio(F.col("bookings"), F.col("views")))
+
+
+PAGE_VIEW_CONVERSION_SQL = """
+WITH e AS (
+  SELECT item_id, CAST(date_trunc('week', view_ts) AS DATE) AS week_start, 1 AS v, 0 AS b
+  FROM (SELECT DISTINCT * FROM page_views WHERE item_id IS NOT NULL)
+  UNION ALL
+  SELECT item_id, CAST(date_trunc('week', booked_ts) AS DATE), 0, 1 FROM (SELECT DISTINCT * FROM bookings))
+SELECT item_id, week_start, SUM(v) AS views, SUM(b) AS bookings, SUM(b) / NULLIF(SUM(v), 0)::DOUBLE AS conversion
+FROM e GROUP BY 1, 2
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandkit.functions.dates import ts_lit
 from demandkit.operators import bookings as B
 from demandkit.operators import sales as S
 from demandkit.plans.common import (
@@ -17,7 +18,7 @@ from demandkit.plans.common import (
     daily,
     load,
 )
-from demandkit.session import new_run_dir
+from demandkit.session import checkpointed, new_run_dir
 from demandkit.sources import sinks
 from demandkit.sources.tables import TABLE_SCHEMAS, read_dataset
 
@@ -104,7 +105,7 @@ GROUP BY 1, 2
 
 
 def sales_by_booking_date(spark: SparkSession, data_dir: str, since="2025-01-01") -> DataFrame:
-    return S.sales_by_booking_date(active_sales(spark, data_dir), since)
+    return S.sales_by_booking_date(active_sales(spark, data_dir, where=F.col("booked_ts") >= ts_lit(since)))
 
 
 SALES_BY_BOOKING_DATE_SQL = (
@@ -116,7 +117,7 @@ SALES_BY_BOOKING_DATE_SQL = (
 def series_slice(spark: SparkSession, data_dir: str, ids=(10001, 10002), start="2025-01-01",
                  end="2025-04-01") -> DataFrame:
     """Daily rows of chosen items in a date range, in item and date order."""
-    return S.series_slice(daily(spark, data_dir, start, end), list(ids), start, end)
+    return S.series_slice(daily(spark, data_dir, start, end, where=F.col("item_id").isin(*ids)), list(ids), start, end)
 
 
 SERIES_SLICE_SQL = (
@@ -134,12 +135,13 @@ def validate_bookings(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     bookings, statuses = load(spark, data_dir, "bookings", "statuses")
     out = out_dir or new_run_dir(spark, "validate_bookings")
-    checked = B.validate_bookings(bookings, statuses)
-    # One pass writes both outcomes, partitioned by the verdict.
-    sinks.write_parquet(checked, f"{out}/checked", overwrite=True, partition_by=["is_valid"])
+    checked = checkpointed(B.validate_bookings(bookings, statuses))
+    sinks.write_parquet(checked.where("is_valid").drop("reason", "is_valid"), f"{out}/valid", overwrite=True)
+    sinks.write_parquet(checked.where("NOT is_valid").drop("is_valid"), f"{out}/quarantine", overwrite=True)
     sinks.write_parquet(B.duplicate_booking_ids(bookings), f"{out}/duplicates", overwrite=True)
-    written = spark.read.parquet(f"{out}/checked")
-    return written.select("booking_id", "item_id", "status_id", F.col("is_valid").cast("boolean"), "reason")
+    keys = ["booking_id", "item_id", "status_id"]
+    valid = spark.read.parquet(f"{out}/valid").select(*keys, F.lit(True).alias("is_valid"), F.lit(None).cast("string").alias("reason"))
+    return valid.union(spark.read.parquet(f"{out}/quarantine").select(*keys, F.lit(False), "reason"))
 
 
 VALIDATE_BOOKINGS_SQL = """
@@ -164,7 +166,7 @@ def export_csv(spark: SparkSession, data_dir: str, item_id: int = 10001, start="
     from pyspark.sql import types as T
 
     path = (out_dir or new_run_dir(spark, "export_csv")) + "/series"
-    rows = daily(spark, data_dir, start, end).where(F.col("item_id") == item_id).orderBy("service_date")
+    rows = daily(spark, data_dir, start, end, where=F.col("item_id") == item_id).orderBy("service_date")
     sinks.export_csv(rows, path)
     schema = T.StructType([
         T.StructField("item_id", T.LongType()), T.StructField("service_date", T.DateType()),

@@ -169,7 +169,7 @@ def test_rescheduled_booking_counts_only_on_its_current_date(spark):
         (1, 9, 5, TS(2025, 3, 10), "active", 2, None, None, False, "c", t0, t0, t0, 50),
         (2, 9, 5, TS(2025, 3, 20), "active", 2, None, None, False, "u", t1, t0, t1, 50),
     ])
-    out = H.booking_curve_from_cdc(ev, "2025-01-01", "2026-01-01").collect()
+    out = H.booking_curve_from_cdc(ev, ev.select("option_id", "item_id").distinct(), "2025-01-01", "2026-01-01").collect()
     old = {r.snapshot_date for r in out if r.service_date == D(2025, 3, 10)}
     new = {r.snapshot_date for r in out if r.service_date == D(2025, 3, 20)}
     assert old == {D(2025, 3, d) for d in range(1, 5)}

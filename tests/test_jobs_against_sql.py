@@ -56,6 +56,8 @@ CASES = [
     (cohorts.select_complete_series, cohorts.SELECT_COMPLETE_SERIES_SQL, False),
     (cohorts.restrict_to_cohort, cohorts.RESTRICT_TO_COHORT_SQL, False),
     (cohorts.cohort_share, cohorts.COHORT_SHARE_SQL, False),
+    (profile.page_view_conversion, profile.PAGE_VIEW_CONVERSION_SQL, False),
+    (profile.tickets_kept_by_lead_time, profile.TICKETS_KEPT_BY_LEAD_TIME_SQL, False),
     (profile.page_view_counts, profile.PAGE_VIEW_COUNTS_SQL, False),
     (profile.duplicate_key_report, profile.DUPLICATE_KEY_REPORT_SQL, False),
     (profile.group_count, profile.GROUP_COUNT_SQL, True),
