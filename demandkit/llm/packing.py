@@ -66,7 +66,7 @@ class Encoder:
             stem = word[:-1] if word[-1] in ",." else word
             if stem.isascii() and stem.isalpha():
                 stems[word] = stem.lower() if self.folds_case else stem
-            elif stem != word and stem.isalpha():
+            elif stem != word and stem.lower().isalpha():  # a few letters become a letter and a mark
                 stems[word] = stem
         plain = list({",", ".", *(stems.get(w, w) for w in new)}.difference(known))
         known.update(zip(plain, self.ids(plain), strict=True))

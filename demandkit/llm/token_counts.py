@@ -19,13 +19,23 @@ from pyspark.sql import functions as F
 
 from demandkit.llm.common import load_tokenizer, segments, text_of
 
-#: A word with the space before it, or white space that belongs to no word.
-CHUNK = re.compile(r" ?\S+|\s+(?!\S)|\s+")
+#: Tokenizers count Python's white space as such, except for the four separators.
+SPACE, SIGN = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 
 _caches: dict[str, dict[str, int]] = {}
 _tokenizers: dict[str, object] = {}
 
 
+def chunks_of(tokenizer) -> re.Pattern:
+    """A word with the space before it, or white space that belongs to no word.
+
+    Text ends at a special string, so the white space before one stays whole.
+    """
+    special = "|".join(re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values())
+    before = f"{SPACE}{{2,}}(?={special})|" if special else ""
+    return re.compile(f"{before} ?{SIGN}+|{SPACE}+(?!{SIGN})|{SPACE}+")
+
+
 def frequent_lengths(docs: DataFrame, tokenizer_path: str, text_col: str, table_size: int, sample_docs: int) -> dict[str, int]:
     """Token counts of the most frequent words of about ``sample_docs`` documents, at most ``table_size`` of them.
 
@@ -34,10 +44,11 @@ def frequent_lengths(docs: DataFrame, tokenizer_path: str, text_col: str, table_
 
     def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter[str] = Counter()
+        chunks = chunks_of(load_tokenizer(tokenizer_path))
         for batch in batches:
             for text in batch["text"]:
                 for part in segments(text):
-                    seen.update(CHUNK.findall(part))
+                    seen.update(chunks.findall(part))
         top = seen.most_common(table_size)
         yield pd.DataFrame({"word": [w for w, _ in top], "n": [n for _, n in top]})
 
@@ -80,9 +91,10 @@ def token_counts(
         _tokenizers[tokenizer_path] = tokenizer
         known = _caches.setdefault(tokenizer_path, {})
         known.update(table.value)
+        pattern = chunks_of(tokenizer)
 
         def tokens(text: str) -> int:
-            chunks = CHUNK.findall(text)
+            chunks = pattern.findall(text)
             if new := list(set(chunks).difference(known)):
                 if len(known) > table_size + cache_size:
                     known.clear()

@@ -17,6 +17,7 @@ TEXTS = [
     None, "", "   \t\n", "word", "one two three", "one two three", "Ünïcode ß ﬁ Σ ΑΣ é 中文 🙂 text", "a\x1cb \x1d c\x85d\xa0e f",
     "<|endoftext|> in<|startoftext|>side  double  spaces\r\n\ttabs ", "it's they'll WE'RE 12345 1,234.5 -- !!", "x" * 5000,
     "long text of many words, " * 3000, "tail ", "\n\nlines\n\nlines\n", "ab" * 40 + " " + "cd " * 40,
+    "ends\n\n<|endoftext|>  <|endoftext|> The\x1c'll \x1f\x1f İ, İstanbul. é",
 ]
 
 
