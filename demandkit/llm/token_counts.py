@@ -36,27 +36,33 @@ def chunks_of(tokenizer) -> re.Pattern:
     return re.compile(f"{before} ?{SIGN}+|{SPACE}+(?!{SIGN})|{SPACE}+")
 
 
-def frequent_lengths(docs: DataFrame, tokenizer_path: str, text_col: str, table_size: int, sample_docs: int) -> dict[str, int]:
-    """Token counts of the most frequent words of about ``sample_docs`` documents, at most ``table_size`` of them.
+def frequent_lengths(docs: DataFrame, tokenizer_path: str, text_col: str, table_size: int) -> dict[str, int]:
+    """Token counts of the most frequent words of all documents, at most ``table_size`` of them.
 
-    The table only saves work: a word that it lacks is encoded where it occurs.
+    A task reports the words that are at least one in ``2 * table_size`` of
+    those it counted. Any word as frequent as that in all documents is so in
+    some task, and no task reports more than twice the table.
     """
 
     def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter[str] = Counter()
         chunks = chunks_of(load_tokenizer(tokenizer_path))
+
+        def frequent() -> pd.DataFrame:
+            least = seen.total() / (2 * table_size)
+            top = [(w, n) for w, n in seen.items() if n >= least]
+            seen.clear()
+            return pd.DataFrame(top, columns=["word", "n"])
+
         for batch in batches:
             for text in batch["text"]:
                 for part in segments(text):
                     seen.update(chunks.findall(part))
-        top = seen.most_common(table_size)
-        yield pd.DataFrame({"word": [w for w, _ in top], "n": [n for _, n in top]})
-
-    total = docs.count()
-    if not total:
-        return {}
-    sample = docs.select(text_of(text_col).alias("text")).sample(min(1.0, sample_docs / total), seed=7)
-    words = sample.mapInPandas(counts, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+                    if len(seen) > 10 * table_size:
+                        yield frequent()
+        yield frequent()
+
+    words = docs.select(text_of(text_col).alias("text")).mapInPandas(counts, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     top = [r["word"] for r in words.orderBy(F.desc("n"), "word").limit(table_size).collect()]
     encoded = load_tokenizer(tokenizer_path).encode_batch_fast(top, add_special_tokens=False)
     return {word: len(tokens) for word, tokens in zip(top, encoded, strict=True)}
@@ -69,7 +75,6 @@ def token_counts(
     text_col: str = "text",
     limit: int = 1024,
     table_size: int = 50_000,
-    sample_docs: int = 2_000,
     cache_size: int = 1_000_000,
 ) -> DataFrame:
     """Count the tokens of every text: (id, n_bytes, n_tokens, over_limit).
@@ -82,7 +87,7 @@ def token_counts(
     empty table gives an empty result.
     """
     table = docs.sparkSession.sparkContext.broadcast(
-        frequent_lengths(docs, tokenizer_path, text_col, table_size, sample_docs)
+        frequent_lengths(docs, tokenizer_path, text_col, table_size)
     )
 
     @F.pandas_udf("long")
