@@ -5,8 +5,8 @@ a mail address and any long run of digits and separators. Those that an exact
 rule confirms teach gradient-boosted trees what such data looks like and what
 stands around it; the rule's own checks (checksum, value ranges) are not among
 the features. Proposals that no rule confirmed are taken if their score passes
-a threshold per kind, set so that nearly all sampled proposals above it were
-confirmed ones. The trees run as SQL expressions inside the scan.
+a threshold per kind, set so that of all documents' proposals above it nearly
+all were confirmed ones. The trees run as SQL expressions inside the scan.
 """
 
 from __future__ import annotations
@@ -138,9 +138,10 @@ def read_tree(lines: Iterator[str], weight: float):
 def train(scanned: DataFrame, max_rows: int = 20_000, rounds: int = 10, precision: float = 0.98) -> Trees | None:
     """Fit on at most ``max_rows`` proposals, chosen by a hash; None without both confirmed and unconfirmed ones.
 
-    A kind without a threshold of the wanted precision gets none, and no spans.
+    The thresholds follow from the scores of all proposals. A kind without a threshold of the wanted precision gets none, and no spans.
     """
-    rows = scanned.select(F.explode("proposed").alias("p")).select("p.*").orderBy(F.xxhash64("value", "length", "start")).limit(max_rows)
+    proposed = scanned.select(F.explode("proposed").alias("p")).select("p.*")
+    rows = proposed.orderBy(F.xxhash64("value", "length", "start")).limit(max_rows)
     rows = staged(rows.select("kind", F.col("sure").cast("double").alias("label"), *FEATURES).coalesce(1), "personal_data_sample")
     if rows.select("label").distinct().count() < 2:
         return None
@@ -151,7 +152,8 @@ def train(scanned: DataFrame, max_rows: int = 20_000, rounds: int = 10, precisio
     found = Trees(trees, {})
     level = F.floor(found.score(F.struct(*FEATURES)) * 50) / 50
     above: dict[str, list[float]] = {}
-    for r in rows.groupBy("kind", level.alias("level")).agg(F.sum("label").alias("sure"), F.count("*").alias("n")).orderBy(F.desc("level")).collect():
+    levels = proposed.groupBy("kind", level.alias("level")).agg(F.sum(F.col("sure").cast("double")).alias("sure"), F.count("*").alias("n"))
+    for r in levels.orderBy(F.desc("level")).collect():
         total = above.setdefault(r["kind"], [0.0, 0.0])
         total[0] += r["sure"]
         total[1] += r["n"]
