@@ -65,8 +65,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_model(docs: DataFrame, labelled: DataFrame) -> toxicity.Model | None:
-    known = labelled.filter(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return toxicity.fit(docs.join(known, "doc_id"))
+    return toxicity.fit(toxicity.labelled_texts(docs, labelled.filter(~held_out(F.col("doc_id")))))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -164,6 +164,17 @@ def covering_words(documents: list[set[str]], times: int = 2, least: int = 3) ->
                 doc[1] += 1
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_docs: int = 3_000) -> DataFrame:
+    """(text, toxic) of at most ``max_docs`` labelled documents of each class, chosen by a hash of their ids.
+
+    Only ids and labels are sorted; the texts of those chosen are picked where
+    the documents are read. Rows without an id or a label are ignored.
+    """
+    known = labels.select("doc_id", "toxic").filter("doc_id IS NOT NULL").distinct()
+    picked = [known.filter(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs) for c in (0, 1)]
+    return docs.join(F.broadcast(picked[0].union(picked[1])), "doc_id").select("text", "toxic")
+
+
 def fit(labelled: DataFrame, max_docs: int = 3_000, max_toxic: int = 2_000, max_clean: int = 6_000, clean_marks: int = 250) -> Model | None:
     """Train on (text, toxic 0/1): at most ``max_docs`` documents of each class, chosen by a hash of the text.
 

@@ -69,3 +69,14 @@ def test_long_texts_are_read_to_the_end(soup):
     text = "the ing onha er " * 2000
     parts = [toxicity.strongest(text + "blorkface", model.table, size) for size in (1 << 20, 999)]
     assert parts[0] == pytest.approx(parts[1]) and parts[0] > toxicity.strongest(text, model.table) + 1
+
+
+def test_labelled_texts_are_bounded_by_class_and_skip_rows_without_id_or_label(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(40)] + [(None, "no id"), (1, None)], "doc_id long, text string")
+    labels = spark.createDataFrame(
+        [(i, int(i % 4 == 0)) for i in range(40)] * 2 + [(None, 1), (41, None), (2, None)], "doc_id long, toxic int"
+    )
+    few = toxicity.labelled_texts(docs, labels, max_docs=5).collect()
+    assert sorted(r["toxic"] for r in few if r["text"]).count(1) == 5 and len({r["text"] for r in few} - {None}) == 10
+    every = toxicity.labelled_texts(docs, labels).collect()
+    assert len(every) == 41 and all(r["toxic"] == int(int(r["text"][5:]) % 4 == 0) for r in every if r["text"])
