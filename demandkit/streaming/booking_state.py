@@ -6,8 +6,7 @@ redelivered events, arrival order and batch boundaries cannot change the
 result. Each micro-batch emits only the bookings it changed and writes
 them to its own folder of the state table (``batch=<id>``, overwritten on
 replay, so a retried batch is idempotent). The current state is the latest
-row per booking over those folders, without deleted bookings; ``compact``
-folds the folders into one base snapshot to keep reads short.
+row per booking over those folders, without deleted bookings.
 """
 
 from __future__ import annotations
@@ -45,17 +44,7 @@ def start_booking_state(spark: SparkSession, source: str, table_dir: str, checkp
 
 def current_state(spark: SparkSession, table_dir: str) -> DataFrame:
     """The latest version of each booking, deleted bookings removed."""
-    from pyspark.sql.utils import AnalysisException
-
-    parts = []
-    for sub in ("base", "updates"):
-        try:
-            parts.append(spark.read.parquet(f"{table_dir}/{sub}").select("booking_id", *STATE_COLS, "last_change_seq"))
-        except AnalysisException:
-            continue
-    if not parts:
-        raise FileNotFoundError(f"no booking state under {table_dir}")
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    rows = spark.read.parquet(f"{table_dir}/updates").select("booking_id", *STATE_COLS, "last_change_seq")
     latest = rows.groupBy("booking_id").agg(
         F.max_by(F.struct(*STATE_COLS, "last_change_seq"), F.col("last_change_seq")).alias("_v")
     ).select("booking_id", "_v.*")

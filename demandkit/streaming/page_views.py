@@ -22,7 +22,9 @@ def _recorded(spark: SparkSession, table_dir: str) -> DataFrame | None:
 
     try:
         return spark.read.parquet(f"{table_dir}/views")
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -38,9 +40,9 @@ def start_page_view_counts(spark: SparkSession, source: str, table_dir: str, che
         fresh = batch.dropDuplicates(["view_id"])
         seen = _recorded(batch.sparkSession, table_dir)
         if seen is not None:
-            days = fresh.select("view_date").distinct()
-            # Partition filter on the recorded table: only the batch's days are read.
-            seen_ids = seen.join(days, "view_date", "left_semi").select("view_date", "view_id")
+            # Partition filter on the recorded table: only the batch's days (few, by the calendar) are read.
+            days = [r["view_date"] for r in batch.select("view_date").distinct().collect()]
+            seen_ids = seen.where(F.col("view_date").isin(days)).select("view_date", "view_id")
             fresh = fresh.join(seen_ids, ["view_date", "view_id"], "left_anti")
         fresh.write.mode("append").partitionBy("view_date").parquet(f"{table_dir}/views")
 
