@@ -198,3 +198,32 @@ def capacity_during_day(slots: DataFrame, slot_date: DateLike, day: DateLike) ->
     start, end = ts_lit(d), ts_lit(d + dt.timedelta(days=1))
     return s.where((F.col("valid_from") < end) & (F.col("valid_to").isNull() | (F.col("valid_to") > start))).select(
         *SLOT_COLS)
+
+
+def places_left(slots: DataFrame, first_date: DateLike, instant: dt.datetime) -> DataFrame:
+    """Free places per item and service date from ``first_date`` on, as known at ``instant``.
+
+    Slots that can't be booked count with 0 places; deleted slots don't count.
+    """
+    t = ts_lit(instant)
+    valid = slots.where((F.col("slot_ts") >= ts_lit(first_date)) & ~F.col("is_deletion") & (F.col("valid_from") <= t)
+                        & (F.col("valid_to").isNull() | (F.col("valid_to") > t)))
+    free = F.when(F.col("is_available"), F.col("vacancies")).otherwise(0)
+    return valid.groupBy("item_id", F.to_date("slot_ts").alias("service_date")).agg(F.sum(free).alias("places_left"))
+
+
+def mask_offline_days(series: DataFrame, log: DataFrame, as_of: DateLike, date_col: str = "service_date") -> DataFrame:
+    """Add ``online_minutes`` and ``target`` to a dense daily series up to ``as_of``.
+
+    The target is NULL on days without sales on which the item was never
+    online, and the quantity otherwise. Items without a status log have NULL
+    minutes and keep every day.
+    """
+    last = as_date(as_of) - dt.timedelta(days=1)
+    online = interval_day_seconds(status_intervals(log, as_of).where("is_online"), ["item_id"], "valid_from", "valid_to", "1970-01-01", last)
+    minutes = online.groupBy("item_id", F.col("day").alias(date_col)).agg((F.sum("micros") / F.lit(60_000_000.0)).alias("_m"))
+    logged = log.select("item_id").distinct().withColumn("_logged", F.lit(0.0))
+    rows = series.where(F.col(date_col) <= F.lit(last)).join(minutes, ["item_id", date_col], "left").join(logged, "item_id", "left")
+    rows = rows.withColumn("online_minutes", F.coalesce("_m", "_logged"))
+    closed = (F.col("qty") == 0) & F.coalesce(F.col("online_minutes") == 0, F.lit(False))
+    return rows.select("item_id", date_col, "qty", "online_minutes", F.when(~closed, F.col("qty")).alias("target"))

@@ -19,6 +19,8 @@ from decimal import ROUND_HALF_UP, Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandkit.functions.dates import DateLike, as_date
+
 DEFAULT_CAP = 2.5
 CAPS = (1.5, 2.0, 2.5, 3.0)
 LOOKBACK_DAYS = 364
@@ -139,3 +141,22 @@ def growth_scaled_forecast(factors: DataFrame, keys: list[str] = ["item_id"], da
         *keys, date_col, value_col,
         *[(ly * F.col(f"factor_lag{h}")).alias(f"forecast_h{h}") for h in horizons],
     )
+
+
+def next_weeks_forecast(factors: DataFrame, last_week: DateLike, weeks: int = 13, keys: list[str] = ["item_id"],
+                        date_col: str = "week_start", value_col: str = "qty") -> DataFrame:
+    """Last year's value times the latest factor for each of the ``weeks`` after a series' last known week.
+
+    The series are dense, so the value 52 weeks before a coming week is a
+    fixed number of rows before the last one. Weeks without such a value or
+    factor keep their row, with a NULL forecast.
+    """
+    order = Window.partitionBy(*keys).orderBy(date_col)
+    ahead = F.array(*[
+        F.struct(F.lit(k).alias("weeks_ahead"), F.lag(value_col, SEASON_ROWS - k).over(order).alias("qty_last_year"))
+        for k in range(1, weeks + 1)])
+    last = factors.select(*keys, date_col, "factor", ahead.alias("_ahead")).where(F.col(date_col) == F.lit(as_date(last_week)))
+    rows = last.select(*keys, date_col, "factor", F.explode("_ahead").alias("_a"))
+    return rows.select(
+        *keys, F.date_add(date_col, F.col("_a.weeks_ahead") * 7).alias(date_col), "_a.weeks_ahead", "_a.qty_last_year", "factor",
+        (F.col("_a.qty_last_year") * F.col("factor")).alias("forecast"))

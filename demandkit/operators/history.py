@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandkit.functions.dates import DateLike, as_date, day_range, ts_lit
+from demandkit.functions.numeric import ratio
 from demandkit.operators.bookings import distinct_bookings
 
 
@@ -43,25 +44,61 @@ def on_the_books(open_bookings: DataFrame) -> DataFrame:
         F.sum("qty").alias("qty"), F.count(F.lit(1)).alias("n_bookings"))
 
 
-def booking_curve(bookings: DataFrame, max_lead: int = 30, cancelled_col: str = "cancelled_ts") -> DataFrame:
-    """Tickets booked and not yet cancelled n days before service, per item and lead.
+def live_leads(max_lead: int, cancelled_col: str = "cancelled_ts", min_lead: int = 1) -> tuple[Column, Column]:
+    """First and last lead (days before service) at which a booking is live; none if the first exceeds the last.
 
     A booking is live at lead n when it was booked on or before service - n
-    and not cancelled on or before that date: n runs from
-    ``max(1, cancel_lead + 1)`` to ``min(max_lead, book_lead)``. Bookings are
-    summed per (item, first lead, last lead) before the leads are expanded.
+    and not cancelled on or before that date.
     """
     service = F.to_date("service_ts")
-    book_lead = F.datediff(service, F.to_date("booked_ts"))
     cancel_lead = F.datediff(service, F.to_date(cancelled_col))
-    first = F.greatest(F.lit(1), F.coalesce(cancel_lead + 1, F.lit(1)))
-    last = F.least(F.lit(max_lead), book_lead)
+    first = F.greatest(F.lit(min_lead), F.coalesce(cancel_lead + 1, F.lit(min_lead)))
+    return first, F.least(F.lit(max_lead), F.datediff(service, F.to_date("booked_ts")))
+
+
+def booking_curve(bookings: DataFrame, max_lead: int = 30, cancelled_col: str = "cancelled_ts") -> DataFrame:
+    """Tickets booked and not yet cancelled n days before service, per item and lead.
+
+    Bookings are summed per (item, first lead, last lead) before the leads
+    are expanded.
+    """
+    first, last = live_leads(max_lead, cancelled_col)
     ranges = bookings.select("item_id", first.alias("_lo"), last.alias("_hi"), "qty").where(F.col("_lo") <= F.col("_hi"))
     per_range = ranges.groupBy("item_id", "_lo", "_hi").agg(F.sum("qty").alias("_q"), F.count(F.lit(1)).alias("_n"))
     leads = per_range.select("item_id", "_q", "_n", F.explode(F.sequence("_lo", "_hi")).alias("lead"))
     return leads.groupBy("item_id", "lead").agg(F.sum("_q").alias("qty"))
 
 
+def pickup_forecast(bookings: DataFrame, snapshot: DateLike, horizon: int = 30) -> DataFrame:
+    """Final tickets of the ``horizon`` service days after a snapshot day, from what is on the books by then.
+
+    Services up to the snapshot day show how tickets build up: their final
+    tickets over those live n days before service scale the tickets on the
+    books n days ahead. Each range of leads adds its tickets to the days it
+    bears on, so past and coming services meet in one aggregate. Only items
+    with tickets live at service in the past get rows.
+    """
+    day = F.lit(as_date(snapshot))
+    first, last = live_leads(horizon, min_lead=0)
+    ahead = F.greatest(F.datediff(F.to_date("service_ts"), day), F.lit(0))
+    live = bookings.select("item_id", ahead.alias("_ahead"), first.alias("_lo"), last.alias("_hi"), F.coalesce("qty", F.lit(0)).alias("qty"))
+    ranges = live.where("_lo <= _hi").groupBy("item_id", "_ahead", "_lo", "_hi").agg(F.sum("qty").alias("_q"))
+    none, past, at_service = F.lit(0).cast("long"), F.col("_ahead") == 0, F.when(F.col("_lo") == 0, F.col("_q"))
+
+    def tickets(n: Column) -> Column:
+        here = F.when(n.between(F.col("_lo"), F.col("_hi")), F.col("_q")).otherwise(none)
+        return F.struct(
+            n.alias("days_before"), F.when(past, at_service).alias("final"), F.when(past, here).otherwise(none).alias("built"),
+            F.when(past, none).otherwise(here).alias("on_books"), F.when(past, none).otherwise(F.coalesce(at_service, none)).alias("actual"))
+
+    days = F.when(past, F.sequence(F.lit(1), F.lit(horizon))).otherwise(F.array("_ahead"))
+    rows = ranges.select("item_id", F.explode(F.transform(days, tickets)).alias("_t")).select("item_id", "_t.*")
+    sums = rows.groupBy("item_id", "days_before").agg(*[F.sum(c).alias(c) for c in ("final", "built", "on_books", "actual")])
+    return sums.where("final IS NOT NULL").select(
+        "item_id", F.date_add(day, F.col("days_before")).alias("service_date"), "days_before", "on_books",
+        ratio(F.col("on_books") * F.col("final"), F.col("built")).alias("forecast"), "actual")
+
+
 def earliest_request(requests: DataFrame) -> DataFrame:
     """The earliest cancellation request time per booking."""
     return requests.groupBy("booking_id").agg(F.min("cancelled_ts").alias("request_cancelled_ts"))

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandkit.functions.numeric import percent
+from demandkit.functions.dates import DateLike, as_date
+from demandkit.functions.numeric import percent, ratio
 
 
 def duplicate_key_report(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -85,3 +86,23 @@ def enrich_location_category(items: DataFrame, locations: DataFrame) -> DataFram
         "item_id", "location_id", "location_name", "category_1", "category_2",
         F.concat_ws("_", "location_name", "category_2").alias("label"),
     )
+
+
+def group_weekly_demand(weekly: DataFrame, labels: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
+    """Weekly tickets, selling items and growth on the year before, per label and week of one shared grid.
+
+    ``labels`` has one ``label`` per item; items without one share the empty
+    label. A label has at most one entry per week of the grid, whatever the
+    number of its items.
+    """
+    labelled = weekly.join(labels.select("item_id", "label"), "item_id", "left").fillna("", ["label"])
+    per_week = labelled.groupBy("label", "week_start").agg(
+        F.coalesce(F.sum("qty"), F.lit(0)).alias("qty"), F.count(F.lit(1)).alias("selling_items"))
+    sold = F.map_from_entries(F.collect_list(F.struct("week_start", F.struct("qty", "selling_items"))))
+    weeks = F.sequence(F.lit(as_date(start)), F.lit(as_date(end)), F.expr("INTERVAL 7 DAYS"))
+    grid = per_week.groupBy("label").agg(sold.alias("_sold")).select("label", "_sold", F.explode(weeks).alias("week_start"))
+    found = F.try_element_at("_sold", F.col("week_start"))
+    dense = grid.select("label", "week_start", *[F.coalesce(found[c], F.lit(0)).alias(c) for c in ("qty", "selling_items")])
+    last_year = F.lag("qty", 52).over(Window.partitionBy("label").orderBy("week_start"))
+    dense = dense.withColumn("qty_last_year", last_year)
+    return dense.withColumn("growth", ratio(F.col("qty") - F.col("qty_last_year"), F.col("qty_last_year")))

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandkit.functions.dates import as_date
+from demandkit.functions.numeric import ratio
 from demandkit.operators import features as X
 from demandkit.operators import forecast as Fc
 from demandkit.operators import metrics as M
@@ -139,6 +141,56 @@ FROM t GROUP BY 1
 """
 
 
+def seasonal_models(train_value: Column, keys: list[str], date_col: str) -> dict[str, Column]:
+    """Forecasts of a day from training values one or two years back, by name.
+
+    ``train_value`` is NULL outside the training rows. All look back inside
+    the same window over a series, so no join is needed.
+    """
+    order = Window.partitionBy(*keys).orderBy(F.unix_date(date_col))
+
+    def back(days: int) -> Column:
+        return F.max(train_value).over(order.rangeBetween(-days, -days))
+
+    a_year = F.datediff(date_col, F.add_months(date_col, -12))
+    two = F.array_compact(F.array(back(364), back(728)))
+    mean = F.when(F.size(two) > 0, F.aggregate(two, F.lit(0.0), lambda t, v: t + v) / F.size(two))
+    return {"same_weekday": back(364), "same_date": F.when(a_year == 366, back(366)).otherwise(back(365)), "two_year_mean": mean}
+
+
+def score_models_and_chains(spark: SparkSession, data_dir: str, panel_end="2026-06-01", horizon: int = 90) -> DataFrame:
+    """Score seasonal models under every target chain on one shared holdout.
+
+    One row per model and chain: training rows that the chain can't use,
+    held-out rows without a forecast, and WAPE and bias over the ``n_rows``
+    held-out rows that every model and chain could forecast.
+    """
+    panel = checkpointed(dense_daily(spark, data_dir).where(F.col(DATE) < F.lit(panel_end).cast("date")))
+    split = checkpointed(Fc.split_last_horizon(panel, DATE, horizon).withColumn("_train", F.col("split") == "train"))
+    parts = []
+    for name, steps in CHAINS.items():
+        chained = R.apply_chain(split, KEYS, DATE, "qty", list(steps), "_train")
+        models = seasonal_models(F.when(F.col("_train"), F.col("_y")), KEYS, DATE)
+        found = chained.select("*", *[c.alias(f"_{m}") for m, c in models.items()])
+        pairs = F.array(*[
+            F.struct(F.lit(m).alias("model"), R.invert_chain(F.col(f"_{m}"), steps).alias("forecast")) for m in models])
+        used = found.where(~F.col("_train") | F.col("_y").isNull())
+        parts.append(used.select(*KEYS, DATE, "qty", "_train", F.lit(name).alias("chain"), pairs.alias("pairs")))
+    rows = checkpointed(reduce(DataFrame.union, parts))
+    ready = F.forall("pairs", lambda p: p["forecast"].isNotNull())
+    by_day = Window.partitionBy(*KEYS, DATE)
+    long = rows.select("*", F.min(~F.col("_train") & ready).over(by_day).alias("_shared")).select(
+        "chain", "qty", "_train", "_shared", F.explode("pairs").alias("p")).select("*", "p.*")
+    qty = F.sum(F.when(F.col("_shared"), F.col("qty")))
+    error = F.when(F.col("_shared"), F.col("forecast") - F.col("qty"))
+    scores = long.groupBy("model", "chain").agg(
+        F.count_if("_train").alias("undefined_rows"), F.count_if(~F.col("_train") & F.col("forecast").isNull()).alias("lost_rows"),
+        F.count_if("_shared").alias("n_rows"), ratio(F.sum(F.abs(error)), qty).alias("wape"), ratio(F.sum(error), qty).alias("bias"))
+    names = [(m, c) for m in ("same_weekday", "same_date", "two_year_mean") for c in CHAINS]
+    every = spark.createDataFrame(names, "model string, chain string")
+    return every.join(scores, ["model", "chain"], "left").fillna(0, ["undefined_rows", "lost_rows", "n_rows"])
+
+
 def gbt_forecast(dense: DataFrame, cutoff, horizon: int = 90, max_iter: int = 500, depth: int = 5,
                  step: float = 0.25, steps=("log", "scale")) -> DataFrame:
     """Train one boosted-tree model over all series on history before ``cutoff`` and forecast ``horizon`` days.

@@ -230,3 +230,19 @@ def test_subgroup_share_keeps_null_keys(spark):
     out = {r.is_online: (r.n, r.parent_n, r.pct) for r in P.subgroup_share(tours, ["location_id", "category_1"],
                                                                            ["is_online"]).collect()}
     assert out == {True: (1, 3, 33.33), False: (2, 3, 66.67)}
+
+
+def test_places_left_counts_bookable_slots_known_at_the_instant(spark):
+    may, june, july = TS(2026, 5, 1), TS(2026, 6, 20), TS(2026, 7, 1)
+    rows = [
+        (1, TS(2026, 7, 5, 9), True, 4, False, may, None), (1, TS(2026, 7, 5, 14), True, 3, False, june, TS(2026, 7, 2)),
+        (1, TS(2026, 7, 5, 9), True, 50, False, may, july),  # replaced at the instant itself
+        (1, TS(2026, 7, 5, 18), False, 9, False, may, None), (1, TS(2026, 7, 5, 20), True, 7, True, may, None),
+        (1, TS(2026, 7, 6, 9), False, 8, False, may, None), (2, TS(2026, 7, 5, 9), True, 6, False, TS(2026, 7, 1, 0, 1), None),
+        (2, TS(2026, 6, 30, 9), True, 6, False, may, None),
+    ]
+    slots = spark.createDataFrame(rows, (
+        "item_id long, slot_ts timestamp_ntz, is_available boolean, vacancies int, is_deletion boolean, valid_from timestamp_ntz, "
+        "valid_to timestamp_ntz"))
+    found = {(r["item_id"], r["service_date"]): r["places_left"] for r in V.places_left(slots, D(2026, 7, 1), july).collect()}
+    assert found == {(1, D(2026, 7, 5)): 7, (1, D(2026, 7, 6)): 0}

@@ -14,6 +14,7 @@ from demandkit.plans import (
     forecast,
     history,
     metrics,
+    planning,
     profile,
     sales,
     series,
@@ -118,12 +119,18 @@ CASES = [
     (forecast.naive_same_weekday, forecast.NAIVE_SAME_WEEKDAY_SQL, False),
     (forecast.seasonal_moving_average, forecast.SEASONAL_MOVING_AVERAGE_SQL, False),
     (forecast.holdout_evaluate, forecast.HOLDOUT_EVALUATE_SQL, False),
+    (planning.publish_weekly_forecast, planning.PUBLISH_WEEKLY_FORECAST_SQL, False),
+    (planning.pickup_forecast, planning.PICKUP_FORECAST_SQL, False),
+    (planning.capacity_shortfall, planning.CAPACITY_SHORTFALL_SQL, False),
+    (planning.mask_offline_days, planning.MASK_OFFLINE_DAYS_SQL, False),
+    (planning.location_category_demand, planning.LOCATION_CATEGORY_DEMAND_SQL, False),
     (streams.stream_booking_state, streams.STREAM_BOOKING_STATE_SQL, False),
     (streams.stream_page_view_counts, streams.STREAM_PAGE_VIEW_COUNTS_SQL, False),
 ]
 
 SMALL_SUBSET = {"weekly_baseline_accuracy", "yoy_scaling_factor", "booking_curve_from_cdc", "daily_online_minutes",
-                "select_regular", "assemble_features", "as_of_audit", "top_with_options"}
+                "select_regular", "assemble_features", "as_of_audit", "top_with_options", "publish_weekly_forecast", "pickup_forecast",
+                "capacity_shortfall", "mask_offline_days", "location_category_demand"}
 
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
