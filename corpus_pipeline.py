@@ -51,8 +51,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents in training sequences, with their token ids."""
-    return packing.pack_documents(docs, queries.tokenizer_file("word_bpe_49k.json"))
+    """The pieces of all documents in training sequences, with their token ids.
+
+    The word cache is a third of its usual size: the Python workers still hold
+    what earlier stages loaded.
+    """
+    return packing.pack_documents(docs, queries.tokenizer_file("word_bpe_49k.json"), cache_size=500_000)
 
 
 STAGES = [

@@ -177,7 +177,9 @@ def pack_documents(
     its sequence, the sequence's size (``window``), its training step, and the
     token ids. Each token lies in exactly one piece. All sequences have one of
     the sizes in ``tiers`` (powers of two), but for the last few of each task,
-    which have smaller powers of two. Null and empty texts give the end id
+    which have smaller powers of two. A Python worker remembers the ids of up
+    to ``cache_size`` words (about 170 bytes each) and then starts anew; that
+    changes time and memory, never the result. Null and empty texts give the end id
     alone; repeated rows are packed each; an empty table gives no rows.
     """
 
