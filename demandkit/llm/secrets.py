@@ -1,18 +1,20 @@
 """Secrets in texts: known forms, and other strings that pass for random in a battery of tests.
 
-Long unbroken strings are read in the smallest encoding that fits them
-(hexadecimal, base 32 or base 64). Three tests compare each with random
-symbols of that encoding: chi-squared on the symbol frequencies, the number of
-runs in the upper and lower half of the alphabet, and the correlation of
-neighbours. Random strings spread evenly over the joint p-value, written words
-crowd near zero; so the share of written words above any p-value can be
-estimated per length class, and the cutoff keeps that share below ``rate``.
+Long unbroken strings are read in the smallest encoding that fits the kinds of
+characters they use. Four tests compare each with random symbols of that
+encoding: chi-squared on the symbol frequencies, the number of runs in the
+upper and lower half of the alphabet, the correlation of neighbours, and how
+much likelier its letter pairs are in the documents' own words. Random strings
+spread evenly over the joint p-value, written words crowd near zero; so the
+share of written words above any p-value can be estimated per length class, and
+the cutoff keeps that share below ``rate``.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,11 +28,20 @@ ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 LONG = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
 
-#: Pattern and symbols of each encoding, the smallest first.
+LOWER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+UPPER = LOWER.upper()
+#: Pattern and symbols of each encoding, the smallest first. Hexadecimal strings are read in lower case without dashes.
 ENCODINGS = {
-    r"^(?:[0-9a-f]+|[0-9A-F]+)$": "0123456789abcdef",
-    r"^[A-Z2-7]+$": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
-    r"": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
+    r"^[0-9a-fA-F-]+$": DIGITS + "abcdef",
+    r"^[a-z]+$": LOWER,
+    r"^[A-Z]+$": UPPER,
+    r"^[a-z2-7]+$": LOWER + "234567",
+    r"^[A-Z2-7]+$": UPPER + "234567",
+    r"^[a-z0-9]+$": LOWER + DIGITS,
+    r"^[A-Z0-9]+$": UPPER + DIGITS,
+    r"^[A-Za-z]+$": UPPER + LOWER,
+    r"^[A-Za-z0-9]+$": UPPER + LOWER + DIGITS,
+    r"": UPPER + LOWER + DIGITS + "+/",
 }
 #: Lower ends of the length classes.
 LENGTHS = (20, 28, 40, 64)
@@ -49,34 +60,69 @@ def known_forms(text: Column) -> Column:
     return F.concat(assign, access, spans.find(text, HEX, "hex", 2, text.rlike(HEX)))
 
 
-def randomness(value: Column) -> Column:
-    """Joint p-value of the three tests against random symbols of the inferred encoding."""
+def written_pairs(docs: DataFrame, text_col: str = "text") -> np.ndarray:
+    """26 x 26 log-odds of letter pairs: in the different words of all documents, against random letters."""
+    strings = docs.select(F.explode(F.split(text_of(text_col), "[^A-Za-z0-9+/_-]+")).alias("word"))
+    words = strings.filter(F.length("word").between(3, 19) & F.rlike("word", F.lit("^[A-Za-z]+$"))).select(F.lower("word").alias("word")).distinct()
+    pair = F.explode(F.transform(F.sequence(F.lit(1), F.length("word") - 1), lambda i: F.substr("word", i, F.lit(2))))
+    counts = np.ones((26, 26))
+    for r in words.select(pair.alias("pair")).groupBy("pair").count().collect():
+        counts[LOWER.index(r["pair"][0]), LOWER.index(r["pair"][1])] += r["count"]
+    return np.log(counts / counts.mean())
+
+
+def randomness(value: Column, written: np.ndarray) -> Column:
+    """Joint p-value of the four tests against random symbols of the inferred encoding."""
+    centred = written - written.mean()
+    # Neighbouring pairs share a letter, so their odds are correlated.
+    variance_of_odds = float((centred**2).mean() + 2 * (centred.mean(axis=0) * centred.mean(axis=1)).mean())
+    odds = F.lit(centred.ravel().tolist())
+    sixteen = next(iter(ENCODINGS.values()))
+
+    def encoded(text: Column) -> Column:
+        alphabet = F.coalesce(*[F.when(F.rlike(text, F.lit(pattern)), symbols) for pattern, symbols in ENCODINGS.items()])
+        is_hex = alphabet == sixteen
+        return F.struct(alphabet.alias("alphabet"), F.when(is_hex, F.lower(F.translate(text, "-", ""))).otherwise(F.translate(text, "-_", "+/")).alias("text"))
+
+    def places(symbols: Column | str, text: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.instr(symbols, F.substr(text, i, F.lit(1))) - 1)
+
+    def numbered(e: Column) -> Column:
+        return F.struct(
+            F.length(e["alphabet"]).alias("k"), F.length(e["text"]).cast("double").alias("n"), places(e["alphabet"], e["text"]).alias("symbols"),
+            F.when(e["alphabet"] != sixteen, places(F.lit(LOWER), F.lower(e["text"]))).otherwise(F.array().cast("array<int>")).alias("letters"),
+        )
+
+    def neighbours(x: Column) -> Column:
+        return F.zip_with(F.slice(x, 1, F.greatest(F.size(x) - 1, F.lit(0))), F.slice(x, 2, F.size(x)), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+
+    def paired(e: Column) -> Column:
+        letters = F.filter(neighbours(e["letters"]), lambda p: (p["a"] >= 0) & (p["b"] >= 0))
+        return F.struct(e["k"], e["n"], e["symbols"], neighbours(e["symbols"]).alias("pairs"), letters.alias("letters"))
 
-    def battery(alphabet: str, text: Column) -> Column:
-        k, n = len(alphabet), F.length(text).cast("double")
-        symbols = F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.instr(F.lit(alphabet), F.substr(text, i, F.lit(1))) - 1)
-        pairs = F.zip_with(F.slice(symbols, 1, F.size(symbols) - 1), F.slice(symbols, 2, F.size(symbols)), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+    def battery(e: Column) -> Column:
+        k, n, symbols, pairs = e["k"], e["n"], e["symbols"], e["pairs"]
         squares = F.aggregate(
             F.array_distinct(symbols), F.lit(0.0), lambda t, s: t + F.pow(n - F.size(F.array_remove(symbols, s)), F.lit(2))
         )
         spread = 2 / (9 * (k - 1))
-        chi = (F.pow((squares * k / n - n) / (k - 1), F.lit(1 / 3)) - (1 - spread)) / math.sqrt(spread)
-        runs = F.size(F.filter(pairs, lambda p: (p["a"] < k // 2) != (p["b"] < k // 2)))
+        chi = (F.pow((squares * k / n - n) / (k - 1), F.lit(1 / 3)) - (1 - spread)) / F.sqrt(spread)
+        runs = F.size(F.filter(pairs, lambda p: (p["a"] < k / 2) != (p["b"] < k / 2)))
         run_score = (runs - (n - 1) / 2) / F.sqrt((n - 1) / 4)
         middle, variance = (k - 1) / 2, (k * k - 1) / 12
         products = F.aggregate(pairs, F.lit(0.0), lambda t, p: t + (p["a"] - middle) * (p["b"] - middle))
         serial = products / (variance * F.sqrt(n - 1))
-        joint = F.pow(F.greatest(chi, F.lit(0.0)), F.lit(2)) + F.pow(run_score, F.lit(2)) + F.pow(serial, F.lit(2))
+        likelier = F.aggregate(e["letters"], F.lit(0.0), lambda t, p: t + F.get(odds, p["a"] * 26 + p["b"]))
+        word_score = likelier / F.sqrt(F.greatest(F.size(e["letters"]) * variance_of_odds, F.lit(1e-9)))
+        one_sided = F.pow(F.greatest(chi, F.lit(0.0)), F.lit(2)) + F.pow(F.greatest(word_score, F.lit(0.0)), F.lit(2))
+        joint = one_sided + F.pow(run_score, F.lit(2)) + F.pow(serial, F.lit(2))
         score = (F.pow(joint / 3, F.lit(1 / 3)) - (1 - 2 / 27)) / math.sqrt(2 / 27)
-        return 1 / (1 + F.exp(1.702 * score))
-
-    plain = F.translate(value, "-_", "+/")
-    (is_hex, sixteen), (is_base32, thirty_two), (_, sixty_four) = ENCODINGS.items()
-    return (
-        F.when(F.rlike(value, F.lit(is_hex)), battery(sixteen, F.lower(value)))
-        .when(F.rlike(value, F.lit(is_base32)), battery(thirty_two, value))
-        .otherwise(battery(sixty_four, plain))
-    )
+        return F.when(n > 1, 1 / (1 + F.exp(1.702 * score))).otherwise(0.0)
+
+    found = F.array(value)
+    for step in (encoded, numbered, paired, battery):
+        found = F.transform(found, step)
+    return found[0]
 
 
 def length_class(value: Column) -> Column:
@@ -114,7 +160,8 @@ def secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rat
     """
     text = text_of(text_col)
     scanned = docs.select(F.col(id_col).alias("doc_id"), known_forms(text).alias("found"), spans.find(text, LONG, "random", 3, text.rlike(LONG)).alias("long"))
-    tested = F.transform(spans.apart(F.col("long"), F.col("found")), lambda s: s.withField("p", randomness(s["value"])))
+    written = written_pairs(docs, text_col)
+    tested = F.transform(spans.apart(F.col("long"), F.col("found")), lambda s: s.withField("p", randomness(s["value"], written)))
     rows = staged(scanned.select("doc_id", "found", tested.alias("tested")), "secrets")
     limits = cutoffs(rows.select(F.explode("tested").alias("t")).select("t.value", "t.p"), rate)
     if not limits:
