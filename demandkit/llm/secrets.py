@@ -5,9 +5,9 @@ characters they use. Four tests compare each with random symbols of that
 encoding: chi-squared on the symbol frequencies, the number of runs in the
 upper and lower half of the alphabet, the correlation of neighbours, and how
 much likelier its letter pairs are in the documents' own words. Random strings
-spread evenly over the joint p-value, written words crowd near zero; so the
-share of written words above any p-value can be estimated per length class, and
-the cutoff keeps that share below ``rate``.
+spread evenly over the joint p-value, written words crowd near zero. So the
+cutoff is the share of random strings that may be missed, however few there
+are among how many words.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandkit.llm import spans
-from demandkit.llm.common import staged, text_of
+from demandkit.llm.common import text_of
 
 KINDS = ("assign", "access", "hex")
 
@@ -43,9 +43,6 @@ ENCODINGS = {
     r"^[A-Za-z0-9]+$": UPPER + LOWER + DIGITS,
     r"": UPPER + LOWER + DIGITS + "+/",
 }
-#: Lower ends of the length classes.
-LENGTHS = (20, 28, 40, 64)
-BINS = 20
 
 
 def known_forms(text: Column) -> Column:
@@ -125,47 +122,15 @@ def randomness(value: Column, written: np.ndarray) -> Column:
     return found[0]
 
 
-def length_class(value: Column) -> Column:
-    return sum(((F.length(value) >= n).cast("int") for n in LENGTHS[1:]), F.lit(0))
-
-
-def cutoffs(candidates: DataFrame, rate: float) -> dict[int, float]:
-    """Least p-value per length class at which at most ``rate`` of the strings above it are expected to be written words.
-
-    Twice the strings above one half estimates the random ones; the rest are
-    words. Classes without such a p-value have no cutoff.
-    """
-    bins = F.least(F.floor(F.col("p") * BINS), F.lit(BINS - 1)).cast("int")
-    rows = candidates.groupBy(length_class(F.col("value")).alias("size"), bins.alias("bin")).count().collect()
-    out = {}
-    for size in {r["size"] for r in rows}:
-        counts = [0] * BINS
-        for r in rows:
-            if r["size"] == size:
-                counts[r["bin"]] += r["count"]
-        random = 2 * sum(counts[BINS // 2 :])
-        for start in range(BINS // 2 + 1):
-            above = sum(counts[start:])
-            if above and above - random * (1 - start / BINS) <= rate * above:
-                out[size] = start / BINS
-                break
-    return out
-
-
-def secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rate: float = 0.05) -> DataFrame:
+def secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", missed: float = 0.05) -> DataFrame:
     """(doc_id, found, spans): spans of known forms, and all spans with the random strings (kind ``random``) apart from them.
 
-    Null and empty texts have none; repeated rows are searched each; an empty
-    table gives no rows.
+    About the share ``missed`` of random strings is not told from words. Null
+    and empty texts have none; repeated rows are searched each; an empty table
+    gives no rows.
     """
     text = text_of(text_col)
     scanned = docs.select(F.col(id_col).alias("doc_id"), known_forms(text).alias("found"), spans.find(text, LONG, "random", 3, text.rlike(LONG)).alias("long"))
     written = written_pairs(docs, text_col)
-    tested = F.transform(spans.apart(F.col("long"), F.col("found")), lambda s: s.withField("p", randomness(s["value"], written)))
-    rows = staged(scanned.select("doc_id", "found", tested.alias("tested")), "secrets")
-    limits = cutoffs(rows.select(F.explode("tested").alias("t")).select("t.value", "t.p"), rate)
-    if not limits:
-        return rows.select("doc_id", "found", F.col("found").alias("spans"))
-    limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])
-    taken = F.filter("tested", lambda t: t["p"] >= F.coalesce(limit[length_class(t["value"])], F.lit(2.0)))
-    return rows.select("doc_id", "found", F.concat("found", F.transform(taken, lambda t: t.dropFields("p"))).alias("spans"))
+    taken = F.filter(spans.apart(F.col("long"), F.col("found")), lambda s: randomness(s["value"], written) >= missed)
+    return scanned.select("doc_id", "found", F.concat("found", taken).alias("spans"))
