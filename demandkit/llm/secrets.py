@@ -28,6 +28,12 @@ ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 LONG = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
 
+#: Strings between slashes, between dashes and underscores, and between all of them; and UUIDs.
+PARTS = (
+    r"[A-Za-z0-9+_-]{20,}+", r"[A-Za-z0-9+/]{20,}+", r"[A-Za-z0-9+]{20,}+",
+    r"(?<![A-Za-z0-9])[0-9A-Fa-f]{8}-(?:[0-9A-Fa-f]{4}-){3}[0-9A-Fa-f]{12}(?![A-Za-z0-9])",
+)
+
 LOWER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789"
 UPPER = LOWER.upper()
 #: Pattern and symbols of each encoding, the smallest first. Hexadecimal strings are read in lower case without dashes.
@@ -57,6 +63,28 @@ def known_forms(text: Column) -> Column:
     return F.concat(assign, access, spans.find(text, HEX, "hex", 2, text.rlike(HEX)))
 
 
+def long_strings(text: Column) -> Column:
+    """Unbroken strings and their long parts, which may overlap: a key can hold separators or stand between them."""
+
+    def with_parts(s: Column) -> Column:
+        parts = F.concat(*[spans.find(s["value"], pattern, "random", 3, F.rlike(s["value"], F.lit("[/_-]"))) for pattern in PARTS])
+        moved = F.transform(parts, lambda p: p.withField("start", p["start"] + s["start"]).withField("end", p["end"] + s["start"]))
+        return F.concat(F.array(s), moved)
+
+    return F.array_distinct(F.flatten(F.transform(spans.find(text, LONG, "random", 3, text.rlike(LONG)), with_parts)))
+
+
+def longest(found: Column) -> Column:
+    """Of spans that overlap the longest, so that no piece of a key is left over."""
+    by_length = F.array_sort(F.transform(found, lambda s: F.struct((s["start"] - s["end"]).alias("order"), s.alias("span"))))
+
+    def add(done: Column, s: Column) -> Column:
+        taken = F.exists(done, lambda o: (o["start"] < s["span"]["end"]) & (s["span"]["start"] < o["end"]))
+        return F.when(taken, done).otherwise(F.concat(done, F.array(s["span"])))
+
+    return F.aggregate(by_length, F.array().cast(spans.SPANS), add)
+
+
 def written_pairs(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """26 x 26 log-odds of letter pairs: in the different words of all documents, against random letters."""
     strings = docs.select(F.explode(F.split(text_of(text_col), "[^A-Za-z0-9+/_-]+")).alias("word"))
@@ -130,7 +158,7 @@ def secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mis
     gives no rows.
     """
     text = text_of(text_col)
-    scanned = docs.select(F.col(id_col).alias("doc_id"), known_forms(text).alias("found"), spans.find(text, LONG, "random", 3, text.rlike(LONG)).alias("long"))
+    scanned = docs.select(F.col(id_col).alias("doc_id"), known_forms(text).alias("found"), long_strings(text).alias("long"))
     written = written_pairs(docs, text_col)
     taken = F.filter(spans.apart(F.col("long"), F.col("found")), lambda s: randomness(s["value"], written) >= missed)
-    return scanned.select("doc_id", "found", F.concat("found", taken).alias("spans"))
+    return scanned.select("doc_id", "found", F.concat("found", longest(taken)).alias("spans"))
