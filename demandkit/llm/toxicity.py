@@ -2,7 +2,8 @@
 
 The kernel compares two strings by the four-letter subsequences that they
 share, gaps allowed and each weighted by ``DECAY`` to the length it spans, so
-an insult still matches with letters inserted. An SVM over Nyström features of
+an insult still matches with letters inserted. Texts are also read at every
+second letter, so an insult matches with a sign after each letter. An SVM over Nyström features of
 this kernel is a weighted sum of kernel values with the landmark strings,
 which equals one weight per subsequence. The trained model is that table; a
 document's score is its strongest stretch of ``WINDOW`` letters.
@@ -40,6 +41,11 @@ def letters(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-8", "surrogatepass").translate(bytes(_CLASSES), _LEFT_OUT), dtype=np.uint8)
 
 
+def readings(x: np.ndarray) -> tuple[np.ndarray, ...]:
+    """All letters, and every second one from either start: there an insult with a space or letter after each letter is whole."""
+    return x, x[::2], x[1::2]
+
+
 def subsequences(x: np.ndarray) -> list[tuple[np.ndarray, float]]:
     """For every allowed set of gaps: the subsequence (20 bits) that starts at each letter, and its weight."""
     x = np.concatenate((x, np.zeros(REACH, dtype=np.uint8))).astype(np.int32)
@@ -59,8 +65,7 @@ def window_scores(x: np.ndarray, table: np.ndarray) -> np.ndarray:
 
 def strongest(text: str, table: np.ndarray, size: int = 1 << 20) -> float:
     """The highest window score of a whole text; long texts are read in overlapping parts."""
-    x = letters(text)
-    parts = [x[max(0, i - WINDOW - REACH) : i + size] for i in range(0, max(len(x), 1), size)]
+    parts = [x[max(0, i - WINDOW - REACH) : i + size] for x in readings(letters(text)) for i in range(0, max(len(x), 1), size)]
     return float(max(window_scores(p, table).max() for p in parts))
 
 

@@ -52,6 +52,7 @@ def test_toxic_held_out_documents_and_inserted_letters(spark, soup):
     rows = toxicity.toxicity_scores(soup.filter("doc_id % 5 = 0"), model).collect()
     assert np.mean([(r["toxicity"] >= 0.5) == bool(r["toxic"]) for r in rows]) > 0.98
     tricks = ["theing on b.l.o.r.k.f.a.c.e thehaon", "onha zump-wit er", "the blorkxface onha", "ing BLORKFACE on"]
+    tricks += ["theing on b l o r k f a c e thehaon", "onha bxlxoxrxkxfxaxcxe er", "ing z u m p w i t", "gqrquqmqbqlqeqxq on"]
     scored = toxicity.toxicity_scores(spark.createDataFrame([(t,) for t in tricks], "text string"), model)
     assert all(r["toxicity"] >= 0.5 for r in scored.collect())
 
