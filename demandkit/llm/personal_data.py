@@ -33,7 +33,7 @@ IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}+"
 CARD = r"(?<![0-9])[0-9](?:[ -]?+[0-9]){13,}+"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 
-LIKE_EMAIL = r"(?<![^\s@])[^\s@]++ ?(?:@|\(at\)|\[at\]) ?[^\s@]++"
+LIKE_EMAIL = r"(?<![^\s@])(?:(?!\(at\)|\[at\])[^\s@])++ ?(?:@|\(at\)|\[at\]) ?[^\s@]++"
 LIKE_NUMBER = r"(?<![0-9])[+(]{0,2}[0-9](?:[ ().-]{0,2}+[0-9]){7,}+"
 
 FEATURES = ("length", "digits", "groups", "dots", "spaces", "dashes", "plus", "brackets", "at", "letter_before", "letter_after", "named")
