@@ -2,11 +2,14 @@
 
 Two generators with high recall propose spans that may overlap: anything like
 a mail address and any long run of digits and separators. Those that an exact
-rule confirms teach gradient-boosted trees what such data looks like and what
-stands around it; the rule's own checks (checksum, value ranges) are not among
-the features. Proposals that no rule confirmed are taken if their score passes
-a threshold per kind, set so that of all documents' proposals above it nearly
-all were confirmed ones. The trees run as SQL expressions inside the scan.
+rule confirms, also rewritten into forms that the rules don't match, teach
+gradient-boosted trees what such data looks like and what stands around it; the
+rule's own checks (checksum, value ranges) are not among the features. Their
+opposite are proposals that evidently mean something else: parts of codes,
+numbers named as such, and dates. All others count as neither. They are taken
+if their score passes a threshold per kind, above which nearly all proposals
+of known meaning are personal data. The trees run as SQL expressions inside the
+scan.
 """
 
 from __future__ import annotations
@@ -36,6 +39,16 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 LIKE_EMAIL = r"(?<![^\s@])(?:(?!\(at\)|\[at\])[^\s@])++ ?(?:@|\(at\)|\[at\]) ?[^\s@]++"
 LIKE_NUMBER = r"(?<![0-9])[+(]{0,2}[0-9](?:[ ().-]{0,2}+[0-9]){7,}+"
 
+#: What stands before a number that is named as something else, and dates.
+OTHER_NAME = r"(?i)(?:\b(?:part|item|order|invoice|article|serial|version|build|isbn|issn|sku|ref|id|no|nr)\b[\s.:#=-]*|#)$"
+DATE = r"^(?:(?:19|20)[0-9]{2}[ .-]?[01][0-9][ .-]?[0-3][0-9]|[0-3]?[0-9][ .-][0-3]?[0-9][ .-](?:19|20)[0-9]{2})(?![0-9])"
+#: Per kind, pattern and replacement of other ways to write it.
+REWRITTEN = {
+    "email": [("@", "(at)"), ("@", "[at]"), ("@", " (at) ")],
+    "phone": [(r"^\+", ""), (r"^\+[0-9]{1,3}[ .-]+", ""), (r"[ ().-]+|^\+", "-"), (r"[ ().-]+", ".")],
+    "card": [(r"([0-9]{4})[ -]?(?=[0-9])", "$1-"), (r"([0-9]{4})[ -]?(?=[0-9])", "$1 ")],
+}
+
 FEATURES = ("length", "digits", "groups", "dots", "spaces", "dashes", "plus", "brackets", "at", "letter_before", "letter_after", "named")
 
 
@@ -83,6 +96,8 @@ def proposals(text: Column) -> Column:
         dots, n_digits = signs(r"\."), signs("[0-9]")
         number = F.when((dots == 3) & (n_digits <= 12), "ip").when(value.startswith("+") | value.startswith("(") | (n_digits < 13), "phone").otherwise("card")
         kind = F.when(s["kind"] == "email", "email").otherwise(number)
+        in_code = F.rlike(before, F.lit(r"[\p{L}_=]$")) | F.rlike(F.substr(text, s["end"] + 1, F.lit(1)), F.lit(r"[\p{L}_=]"))
+        other = (s["kind"] == "number") & (in_code | F.rlike(before, F.lit(OTHER_NAME)) | F.rlike(value, F.lit(DATE)))
         columns = (
             F.length(value).cast("double"), n_digits, signs("[0-9]+"), dots, signs(" "), signs("-"), signs(r"\+"), signs(r"[()]"), signs("@"),
             F.rlike(before, F.lit(r"[\p{L}_=]$")).cast("double"),
@@ -91,20 +106,33 @@ def proposals(text: Column) -> Column:
         )
         return F.struct(
             s["start"].alias("start"), F.array_position(F.array(*map(F.lit, KINDS)), kind).cast("int").alias("rank"), s["end"].alias("end"),
-            kind.alias("kind"), value.alias("value"), *[c.alias(n) for n, c in zip(FEATURES, columns, strict=True)],
+            kind.alias("kind"), value.alias("value"), other.alias("other"), *[c.alias(n) for n, c in zip(FEATURES, columns, strict=True)],
         )
 
     return F.transform(F.concat(like_email, numbers), described)
 
 
+def rewritten(text: Column, found: Column) -> Column:
+    """Proposals for the found spans in their context, each written in the other ways of its kind."""
+
+    def forms(f: Column) -> Column:
+        before = F.substr(text, F.greatest(f["start"] - 24, F.lit(0)) + 1, F.least(f["start"], F.lit(24)))
+        after = F.substr(text, f["end"] + 1, F.lit(1))
+        ways = [(kind, F.regexp_replace(f["value"], pattern, new)) for kind, pairs in REWRITTEN.items() for pattern, new in pairs]
+        return F.array_compact(F.array(*[F.when(f["kind"] == kind, F.concat(before, value, after)) for kind, value in ways]))
+
+    described = F.flatten(F.transform(F.flatten(F.transform(found, forms)), proposals))
+    return F.filter(described, lambda p: ~p["other"])
+
+
 def scan(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add ``found`` (confirmed spans) and ``proposed`` (proposals, each with ``sure``: whether a rule confirmed it)."""
+    """Add ``found`` (confirmed spans), ``proposed`` (proposals, each with ``sure``: whether a rule confirmed it) and ``variants``."""
     text = text_of(text_col)
     scanned = docs.withColumn("found", confirmed(text)).withColumn("proposed", proposals(text))
     sure = F.transform(
         "proposed", lambda p: p.withField("sure", F.exists("found", lambda f: (f["start"] < p["end"]) & (p["start"] < f["end"])))
     )
-    return scanned.withColumn("proposed", sure)
+    return scanned.withColumn("proposed", sure).withColumn("variants", rewritten(text, F.col("found")))
 
 
 @dataclass
@@ -136,11 +164,15 @@ def read_tree(lines: Iterator[str], weight: float):
 
 
 def train(scanned: DataFrame, max_rows: int = 20_000, rounds: int = 10, precision: float = 0.98) -> Trees | None:
-    """Fit on at most ``max_rows`` proposals, chosen by a hash; None without both confirmed and unconfirmed ones.
+    """Fit on at most ``max_rows`` proposals of known meaning, chosen by a hash; None without both personal data and others.
 
     The thresholds follow from the scores of all proposals. A kind without a threshold of the wanted precision gets none, and no spans.
     """
-    proposed = scanned.select(F.explode("proposed").alias("p")).select("p.*")
+    known = F.filter("proposed", lambda p: p["sure"] | p["other"])
+    # Numbers in codes also count without the letters beside them, so that their form is learned too.
+    bare = F.transform(F.filter(known, lambda p: ~p["sure"]), lambda p: p.withField("letter_before", F.lit(0.0)).withField("letter_after", F.lit(0.0)))
+    variants = F.transform("variants", lambda p: p.withField("sure", F.lit(True)))
+    proposed = scanned.select(F.explode(F.concat(known, bare, variants)).alias("p")).select("p.*")
     rows = proposed.orderBy(F.xxhash64("value", "length", "start")).limit(max_rows)
     rows = staged(rows.select("kind", F.col("sure").cast("double").alias("label"), *FEATURES).coalesce(1), "personal_data_sample")
     if rows.select("label").distinct().count() < 2:
@@ -168,7 +200,7 @@ def selected(model: Trees | None) -> Column:
     if model is None or not model.thresholds:
         return found
     limit = F.create_map(*[F.lit(x) for pair in model.thresholds.items() for x in pair])
-    near = F.filter("proposed", lambda p: ~p["sure"] & (model.score(p) >= F.coalesce(limit[p["kind"]], F.lit(2.0))))
+    near = F.filter("proposed", lambda p: ~p["sure"] & ~p["other"] & (model.score(p) >= F.coalesce(limit[p["kind"]], F.lit(2.0))))
     plain = F.transform(near, lambda p: F.struct(p["start"], (p["rank"] - 1).alias("rank"), p["end"], p["kind"], p["value"]))
     return F.concat(found, plain.cast(spans.SPANS))
 
@@ -186,6 +218,6 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 def redacted(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents with each selected span replaced by its kind, such as ``<EMAIL>``; null texts stay null."""
-    model = train(staged(scan(docs.select(text_col), text_col).select("proposed"), "personal_data"))
+    model = train(staged(scan(docs.select(text_col), text_col).select("proposed", "variants"), "personal_data"))
     spotted = scan(docs, text_col)
     return spotted.withColumn(text_col, spans.replaced(F.col(text_col), selected(model))).select(*docs.columns)
