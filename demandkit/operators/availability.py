@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from demandkit.functions.dates import DateLike, as_date, ts_lit
 from demandkit.functions.numeric import round_half_up
+from demandkit.operators.intervals import join_valid_at
+from demandkit.operators.series import date_spine
 
 DAY_SECONDS = 86_400
 
@@ -137,8 +139,7 @@ def daily_active_share(items: DataFrame, lo: DateLike, hi: DateLike) -> DataFram
             F.struct(live_until.alias("day"), F.lit(-1).alias("d_live"), F.lit(0).alias("d_all")),
         )).alias("e")
     ).select("e.*").where(F.col("day").isNotNull() & F.col("day").between(F.lit(lo), F.lit(hi)))
-    spine = ev.sparkSession.range(1).select(F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("day"),
-                                            F.lit(0).alias("d_live"), F.lit(0).alias("d_all"))
+    spine = date_spine(ev.sparkSession, lo, hi, col="day").select("day", F.lit(0).alias("d_live"), F.lit(0).alias("d_all"))
     per_day = ev.unionByName(spine).groupBy("day").agg(F.sum("d_live").alias("dl"), F.sum("d_all").alias("da"))
     # One row per day of the range: a global running window over at most
     # (hi - lo + 1) rows.
@@ -200,6 +201,63 @@ def capacity_during_day(slots: DataFrame, slot_date: DateLike, day: DateLike) ->
         *SLOT_COLS)
 
 
+def capacity_at(slots: DataFrame, probes: DataFrame, date_col: str = "service_date", at: str = "instant") -> DataFrame:
+    """Slot versions of many items, service dates and past moments at once.
+
+    ``probes`` has ``item_id``, a service date and a moment, and any columns of its own. Each probe is returned with
+    every version that :func:`capacity_as_of` would give for its item, date and moment; probes without one are absent.
+    """
+    versions = slots.where(~F.col("is_deletion")).select(*SLOT_COLS, "valid_to", F.to_date("slot_ts").alias(date_col))
+    return join_valid_at(probes, versions, ["item_id", date_col], at).drop("valid_to")
+
+
+def capacity_when_booked(bookings: DataFrame, slots: DataFrame) -> DataFrame:
+    """Free places of the booked item and day at the moment of each booking.
+
+    Expects each booking once. ``places_left`` adds up the valid versions, 0 for slots that could not be booked; it is
+    NULL, with 0 ``versions``, where the capacity at that moment is unknown.
+    """
+    booked = bookings.select("booking_id", "item_id", F.to_date("service_ts").alias("service_date"), "booked_ts")
+    dates = slots.agg(F.to_date(F.min("slot_ts")).alias("lo"), F.to_date(F.max("slot_ts")).alias("hi"))
+    # Most bookings are for days that no slot version describes: they skip the join.
+    described = booked.where(F.col("service_date").between(dates.select("lo").scalar(), dates.select("hi").scalar()))
+    free = F.when(F.col("is_available"), F.col("vacancies")).otherwise(0)
+    known = capacity_at(slots, described, at="booked_ts").groupBy("booking_id").agg(
+        F.count(F.lit(1)).alias("versions"), F.sum(free).alias("places_left"))
+    return booked.join(known, "booking_id", "left").fillna(0, ["versions"])
+
+
+def sold_out_time(slots: DataFrame, days: int = 30) -> DataFrame:
+    """How long each item and service date was sold out in the ``days`` before the date.
+
+    Capacity is known while any version of the day's slots is valid, and the day is sold out while it is known but no
+    valid version can be booked. Time under several versions counts once. Days without known capacity are absent.
+    """
+    day = F.to_date("slot_ts")
+    closes = day.cast("timestamp_ntz")
+    opens = F.date_sub(day, days).cast("timestamp_ntz")
+    bookable = F.coalesce(F.col("is_available") & (F.col("vacancies") > 0), F.lit(False)).cast("int")
+    versions = slots.where(~F.col("is_deletion")).select(
+        "item_id", day.alias("service_date"), bookable.alias("free"),
+        F.greatest("valid_from", opens).alias("start"), F.least("valid_to", closes).alias("end"),
+    ).where("start < end")
+    edges = versions.select("item_id", "service_date", F.inline(F.array(
+        F.struct(F.col("start").alias("ts"), F.lit(1).alias("known"), F.col("free")),
+        F.struct(F.col("end").alias("ts"), F.lit(-1).alias("known"), (-F.col("free")).alias("free")))))
+    steps = edges.groupBy("item_id", "service_date", "ts").agg(F.sum("known").alias("known"), F.sum("free").alias("free"))
+    # A window holds the changes of one item's slots on one day.
+    by_time = Window.partitionBy("item_id", "service_date").orderBy("ts")
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, 0)
+    states = steps.select(
+        "item_id", "service_date", "ts", (F.sum("known").over(so_far) > 0).alias("is_known"),
+        (F.sum("free").over(so_far) > 0).alias("is_free"), F.timestamp_diff("MICROSECOND", F.col("ts"), F.lead("ts").over(by_time)).alias("micros"),
+    ).where("is_known")
+    minutes = F.col("micros") / F.lit(60_000_000.0)
+    return states.groupBy("item_id", "service_date").agg(
+        F.sum(minutes).alias("known_minutes"), F.sum(F.when(F.col("is_free"), 0.0).otherwise(minutes)).alias("sold_out_minutes"),
+        F.min(F.when(~F.col("is_free"), F.col("ts"))).alias("first_sold_out_ts"))
+
+
 def places_left(slots: DataFrame, first_date: DateLike, instant: dt.datetime) -> DataFrame:
     """Free places per item and service date from ``first_date`` on, as known at ``instant``.
 

@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from demandkit.functions.dates import ts_lit
 from demandkit.operators import availability as V
-from demandkit.plans.common import EXTRACTION_DAY, load
+from demandkit.operators.bookings import distinct_bookings
+from demandkit.plans.common import DAILY_SALES_SQL, EXTRACTION_DAY, daily, load
 from demandkit.session import new_run_dir
 from demandkit.sources.sinks import write_parquet
 
@@ -151,3 +154,51 @@ def capacity_during_day(spark: SparkSession, data_dir: str, slot_date="2026-07-1
 
 CAPACITY_DURING_DAY_SQL = _SLOT_SELECT + (
     "AND valid_from < TIMESTAMP '2026-06-18' AND (valid_to IS NULL OR valid_to > TIMESTAMP '2026-06-17')")
+
+
+def capacity_when_booked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many places a tour still offered for the service day when each booking was made."""
+    bookings, slots = load(spark, data_dir, "bookings", "slot_history")
+    once = distinct_bookings(bookings.select("booking_id", "item_id", "service_ts", "booked_ts"))
+    return V.capacity_when_booked(once, slots).select(
+        "booking_id", "item_id", "service_date", "booked_ts", "versions", "places_left")
+
+
+CAPACITY_WHEN_BOOKED_SQL = """
+WITH b AS (SELECT DISTINCT booking_id, item_id, CAST(service_ts AS DATE) AS service_date, booked_ts FROM bookings),
+s AS (SELECT * FROM slot_history WHERE NOT is_deletion)
+SELECT b.booking_id, b.item_id, b.service_date, b.booked_ts, COUNT(s.item_id) AS versions,
+       SUM(CASE WHEN s.is_available THEN s.vacancies WHEN s.item_id IS NOT NULL THEN 0 END) AS places_left
+FROM b LEFT JOIN s ON s.item_id = b.item_id AND CAST(s.slot_ts AS DATE) = b.service_date
+  AND s.valid_from <= b.booked_ts AND (s.valid_to IS NULL OR b.booked_ts < s.valid_to)
+GROUP BY 1, 2, 3, 4
+"""
+
+
+def sold_out_days(spark: SparkSession, data_dir: str, until=EXTRACTION_DAY, days: int = 30) -> DataFrame:
+    """Past tour days with the time they were sold out in the month before service, and the tickets they sold.
+
+    Sales of days that sold out understate their demand.
+    """
+    (slots,) = load(spark, data_dir, "slot_history")
+    time = V.sold_out_time(slots.where(F.col("slot_ts") < ts_lit(until)), days)
+    return time.join(daily(spark, data_dir, end=until), ["item_id", "service_date"], "left").fillna(0, ["qty"])
+
+
+SOLD_OUT_DAYS_SQL = f"""
+WITH v AS (
+  SELECT item_id, CAST(slot_ts AS DATE) AS service_date, is_available AND vacancies > 0 AS free,
+         greatest(valid_from, date_trunc('day', slot_ts) - INTERVAL 30 DAY) AS s,
+         least(COALESCE(valid_to, TIMESTAMP '9999-01-01'), date_trunc('day', slot_ts)) AS e
+  FROM slot_history WHERE NOT is_deletion AND slot_ts < TIMESTAMP '2026-07-01'),
+k AS (SELECT * FROM v WHERE s < e),
+p AS (SELECT item_id, service_date, s AS t FROM k UNION SELECT item_id, service_date, e FROM k),
+i AS (SELECT *, lead(t) OVER (PARTITION BY item_id, service_date ORDER BY t) AS nxt FROM p),
+c AS (SELECT i.item_id, i.service_date, i.t, epoch(i.nxt - i.t) / 60 AS minutes, bool_or(COALESCE(k.free, false)) AS free
+      FROM i JOIN k ON k.item_id = i.item_id AND k.service_date = i.service_date AND k.s <= i.t AND i.t < k.e
+      GROUP BY ALL)
+SELECT c.item_id, c.service_date, SUM(minutes) AS known_minutes, SUM(CASE WHEN free THEN 0 ELSE minutes END) AS sold_out_minutes,
+       MIN(CASE WHEN NOT free THEN t END) AS first_sold_out_ts, COALESCE(MAX(d.qty), 0) AS qty
+FROM c LEFT JOIN ({DAILY_SALES_SQL}) d ON d.item_id = c.item_id AND d.service_date = c.service_date
+GROUP BY 1, 2
+"""

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -102,28 +103,53 @@ FROM g LEFT JOIN d h ON h.item_id = g.item_id AND h.service_date = g.service_dat
 """
 
 
-def holdout_forecasts(panel: DataFrame, horizon: int = 90, season: int = 364) -> DataFrame:
-    """Seasonal-average forecasts of held-out days on a log-then-standardised target, in tickets.
+#: A forecast model: history rows before a date, that date and a number of days give (item, date, forecast) rows for
+#: the days from that date on. It may leave out rows it can't forecast.
+Model = Callable[[DataFrame, dt.date, int], DataFrame]
 
-    The panel's last ``horizon`` dates are the test period for every series.
-    Transforms are fitted on training rows only and inverted in reverse
-    order.
+
+def seasonal_forecast(history: DataFrame, start, horizon: int = 90, season: int = 364, steps=("log", "scale")) -> DataFrame:
+    """Each of ``horizon`` days from ``start`` on as the value one season earlier, read through the target ``steps``."""
+    if horizon > season:
+        raise ValueError("the horizon must not exceed the season length")
+    first = as_date(start) - dt.timedelta(days=season)
+    chained = R.apply_chain(history.withColumn("_train", F.lit(True)), KEYS, DATE, "qty", steps, "_train")
+    past = chained.where(F.col(DATE).between(F.lit(first), F.lit(first + dt.timedelta(days=horizon - 1))))
+    moved = past.withColumn(DATE, F.date_add(DATE, season)).withColumn("_t", R.epoch_seconds(DATE))
+    return moved.select(*KEYS, DATE, R.invert_chain(F.col("_y"), steps).alias("forecast"))
+
+
+def holdout_forecasts(panel: DataFrame, models: dict[str, Model], horizon: int = 90) -> DataFrame:
+    """Forecasts of every model for the held-out last ``horizon`` dates of a dense panel, in tickets.
+
+    One cutoff holds for all series. Models see the same rows before it and none after, and are read on the same
+    held-out rows. Returns ``model``, the item, date and quantity, and ``forecast``; a model's missing and NULL
+    forecasts are absent.
     """
-    split = Fc.split_last_horizon(panel, DATE, horizon).withColumn("_train", F.col("split") == "train")
-    chained = R.apply_chain(split, KEYS, DATE, "qty", ["log", "scale"], "_train")
-    history = chained.where("_train").select(*KEYS, DATE, F.col("_y").alias("_hz"))
-    test = chained.where(~F.col("_train"))
-    fz = Fc.lookback(test, history, KEYS, DATE, "_hz", lambda d: F.date_sub(d, season), out_col="_fz")
-    return fz.where(F.col("_fz").isNotNull()).select(
-        *KEYS, DATE, "qty", R.invert_chain(F.col("_fz"), ["log", "scale"]).alias("forecast"))
+    last = panel.agg(F.max(DATE)).first()[0]
+    if last is None:
+        return panel.select(F.lit("").alias("model"), *KEYS, DATE, "qty", F.lit(0.0).alias("forecast"))
+    start = last - dt.timedelta(days=horizon - 1)
+    history = checkpointed(panel.where(F.col(DATE) < F.lit(start)))
+    found = [
+        model(history, start, horizon).select(F.lit(name).alias("model"), *KEYS, DATE, F.col("forecast").cast("double"))
+        for name, model in models.items()
+    ]
+    test = panel.where(F.col(DATE) >= F.lit(start)).select(*KEYS, DATE, "qty")
+    rows = reduce(DataFrame.union, found).where("forecast IS NOT NULL").join(test, [*KEYS, DATE])
+    return rows.select("model", *KEYS, DATE, "qty", "forecast")
 
 
 def holdout_evaluate(spark: SparkSession, data_dir: str, panel_end="2026-06-01", horizon: int = 90,
-                     out_dir: str | None = None) -> DataFrame:
-    """Hold out the last 90 days of every series, forecast, invert, score; write forecasts and scores."""
-    panel = dense_daily(spark, data_dir).where(F.col(DATE) < F.lit(panel_end).cast("date"))
+                     out_dir: str | None = None, model: Model = seasonal_forecast) -> DataFrame:
+    """Hold out the last 90 days of every series, forecast them with ``model`` and score each series.
+
+    Writes the forecasts and the scores.
+    """
+    panel = checkpointed(dense_daily(spark, data_dir).where(F.col(DATE) < F.lit(panel_end).cast("date")))
     out = out_dir or new_run_dir(spark, "holdout_evaluate")
-    write_parquet(holdout_forecasts(checkpointed(panel), horizon), f"{out}/forecasts", overwrite=True)
+    rows = holdout_forecasts(panel, {"model": model}, horizon).drop("model")
+    write_parquet(rows, f"{out}/forecasts", overwrite=True)
     written = spark.read.parquet(f"{out}/forecasts")
     write_parquet(M.series_metrics(written, KEYS, "qty", "forecast", count_col="n_days"), f"{out}/scores", overwrite=True)
     return spark.read.parquet(f"{out}/scores")
@@ -192,24 +218,28 @@ def score_models_and_chains(spark: SparkSession, data_dir: str, panel_end="2026-
 
 
 def gbt_forecast(dense: DataFrame, cutoff, horizon: int = 90, max_iter: int = 500, depth: int = 5,
-                 step: float = 0.25, steps=("log", "scale")) -> DataFrame:
+                 step: float = 0.25, steps=("log", "scale"), young: bool = False) -> DataFrame:
     """Train one boosted-tree model over all series on history before ``cutoff`` and forecast ``horizon`` days.
 
     The target goes through ``steps`` (fitted on training rows), features
     are computed on the transformed target of a panel padded with zeros to
     the cutoff, and predictions are inverted back to tickets. Only rows
     before the cutoff are read, so later data cannot change a forecast.
+    Series without a full year of history add no training rows and are
+    forecast only if ``young``, from the first day that has every feature.
     """
     from pyspark.ml.feature import VectorAssembler
 
     c = as_date(cutoff)
     dense = checkpointed(dense.where(F.col(DATE) < F.lit(c)))
     panel = Fc.extend_panel(dense, KEYS, DATE, "qty", c, horizon)
-    first = panel.where(F.col("_role") == "history").groupBy(*KEYS).agg(F.min(DATE).alias("_first"))
-    panel = panel.join(first, KEYS)
-    panel = panel.withColumn("_train", (F.col("_role") == "history") & (F.datediff(DATE, "_first") >= 365))
+    known = F.col("_role") == "history"
+    spans = panel.where(known).groupBy(*KEYS).agg(F.min(DATE).alias("_first"), F.max(DATE).alias("_last"))
+    panel = panel.join(spans, KEYS).withColumn("_train", known & (F.datediff(DATE, "_first") >= 365))
+    # The target steps of a young series are fitted on all of its history.
+    panel = panel.withColumn("_fit", F.col("_train") | (known & (F.datediff("_last", "_first") < 365)))
     chained = R.apply_chain(panel.withColumn("qty", F.when(F.col("_role") != "future", F.col("qty"))), KEYS, DATE,
-                            "qty", list(steps), "_train")
+                            "qty", list(steps), "_fit")
     feats = X.model_features(chained.withColumn("_target", F.col("_y")), KEYS, DATE, "_target")
     codes = X.encode_series(dense.where(F.col(DATE) < F.lit(c)), KEYS[0])
     feats = feats.join(codes, KEYS[0], "left").withColumn("is_weekend", F.col("is_weekend").cast("double"))
@@ -235,11 +265,10 @@ def gbt_forecast(dense: DataFrame, cutoff, horizon: int = 90, max_iter: int = 50
         model = Fc.gbt_regressor(max_iter, depth, step).fit(train)
     finally:
         train.unpersist()
-    trained = feats.where("_train").select(*KEYS).distinct()
-    ready = F.lit(True)
+    ready = F.lit(True) if young else F.datediff("_last", "_first") >= 365
     for c in X.FEATURE_COLUMNS:
         ready = ready & F.col(c).isNotNull()
-    future = feats.where((F.col("_role") == "future") & ready).join(trained, KEYS, "left_semi")
+    future = feats.where((F.col("_role") == "future") & ready)
     pred = model.transform(assembler.transform(future))
     return pred.select(*KEYS, DATE, R.invert_chain(F.col("prediction"), list(steps)).alias("forecast"))
 
@@ -250,6 +279,35 @@ def global_gbt_forecast(spark: SparkSession, data_dir: str, cutoff="2026-04-01",
     return gbt_forecast(dense_daily(spark, data_dir, before=cutoff), cutoff, horizon, max_iter)
 
 
+def tree_seasonal_holdout(spark: SparkSession, data_dir: str, panel_end="2026-06-01", horizon: int = 90, max_iter: int = 500,
+                          out_dir: str | None = None) -> DataFrame:
+    """Score the shared tree model and the seasonal baseline on one holdout, to see whether the tree earns its cost.
+
+    Both are scored on the held-out days at least 365 days after an item's first day, which both can forecast. Writes
+    all their forecasts per item and date; returns one row per model and item.
+    """
+    panel = checkpointed(dense_daily(spark, data_dir).where(F.col(DATE) < F.lit(panel_end).cast("date")))
+    models = {"tree": partial(gbt_forecast, max_iter=max_iter, young=True), "seasonal": seasonal_forecast}
+    path = (out_dir or new_run_dir(spark, "tree_seasonal_holdout")) + "/forecasts"
+    write_parquet(holdout_forecasts(panel, models, horizon), path, overwrite=True)
+    first = panel.groupBy(*KEYS).agg(F.min(DATE).alias("_first"))
+    scored = spark.read.parquet(path).join(first, KEYS).where(F.datediff(DATE, "_first") >= 365)
+    scores = M.series_metrics(scored, ["model", *KEYS], "qty", "forecast", count_col="n_days")
+    return scores.select("model", *KEYS, "n_days", "actual_total", "abs_error", "wape")
+
+
+TREE_SEASONAL_HOLDOUT_SQL = f"""
+WITH d AS (SELECT *, MIN(service_date) OVER (PARTITION BY item_id) AS first_day
+           FROM ({DENSE_DAILY_SQL}) WHERE service_date < DATE '2026-06-01'),
+t AS (SELECT d.item_id, d.qty, h.qty AS forecast FROM d
+      JOIN d h ON h.item_id = d.item_id AND h.service_date = d.service_date - 364
+      WHERE d.service_date > (SELECT MAX(service_date) - 90 FROM d) AND d.service_date - d.first_day >= 365)
+SELECT 'seasonal' AS model, item_id, COUNT(*) AS n_days, SUM(qty) AS actual_total, SUM(abs(forecast - qty)) AS abs_error,
+       SUM(abs(forecast - qty)) / NULLIF(SUM(qty), 0)::DOUBLE AS wape
+FROM t GROUP BY 2
+"""
+
+
 def score_on_shared_days(forecasts: dict[str, DataFrame], actual: DataFrame) -> DataFrame:
     """Score rival forecasts (keys, date, ``forecast``) on the days of ``actual`` that all of them cover.
 
@@ -315,8 +373,8 @@ def compare_transform_chains(spark: SparkSession, data_dir: str, cutoff="2026-04
 
     ``selection`` overrides the thresholds of the trending selection. Every
     chain trains on sales before the cutoff and is scored on the same days of
-    the next ``horizon``: those that all chains could forecast. A chain can't
-    use rows where it takes the log of a value at or below -1; the days that
+    the next ``horizon``, days without sales as 0: those that all chains could
+    forecast. A chain can't use rows where it takes the log of a value at or below -1; the days that
     it lost are in ``n_missing``. There are four rows even if no item trends.
     """
     from demandkit.operators import cohorts as C
@@ -325,6 +383,8 @@ def compare_transform_chains(spark: SparkSession, data_dir: str, cutoff="2026-04
     trending = C.select_trending(daily(spark, data_dir, lo, hi), target_year, **selection).where("selected").select("item_id")
     dense = checkpointed(dense_daily(spark, data_dir, before=cutoff).join(trending, "item_id", "left_semi"))
     c = as_date(cutoff)
-    served = daily(spark, data_dir, c, c + dt.timedelta(days=horizon)).join(trending, "item_id", "left_semi")
+    last = c + dt.timedelta(days=horizon - 1)
+    days = dense.select("item_id").distinct().select("item_id", F.explode(F.sequence(F.lit(c), F.lit(last))).alias(DATE))
+    served = days.join(daily(spark, data_dir, c, last, end_inclusive=True), [*KEYS, DATE], "left").fillna(0, ["qty"])
     forecasts = {name: checkpointed(gbt_forecast(dense, cutoff, horizon, max_iter, steps=steps)) for name, steps in CHAINS.items()}
     return score_on_shared_days(forecasts, served).withColumnRenamed("forecast_name", "chain")
