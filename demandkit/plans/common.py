@@ -1,4 +1,8 @@
-"""Shared inputs of the jobs: table loading and the standard demand series."""
+"""Shared inputs of the jobs: table loading and the standard demand series.
+
+Where a job takes ``data_dir``, a :class:`~demandkit.sources.tables.Catalog`
+serves as well as a folder.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from demandkit.functions.dates import DateLike
 from demandkit.operators import sales as S
 from demandkit.operators import series as G
-from demandkit.sources.tables import read_table
+from demandkit.sources.tables import Source, read_table
 
 # Standard experiment window: service dates from the start of 2023 until
 # June 2026, widened to whole Monday-start weeks.
@@ -16,7 +20,7 @@ EXPERIMENT_END = "2026-06-01"
 EXTRACTION_DAY = "2026-07-01"
 
 
-def load(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def load(spark: SparkSession, data_dir: Source, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, n) for n in names]
 
 

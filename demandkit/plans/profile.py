@@ -11,7 +11,9 @@ from demandkit.functions.dates import day_range, week_start
 from demandkit.functions.numeric import ratio
 from demandkit.operators import bookings as B
 from demandkit.operators import profile as P
-from demandkit.plans.common import ACTIVE_BOOKINGS_SQL, active_sales, load
+from demandkit.plans.common import ACTIVE_BOOKINGS_SQL, EXTRACTION_DAY, active_sales, daily, load
+from demandkit.sources.sinks import write_table
+from demandkit.sources.tables import Catalog
 
 
 def page_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,3 +261,21 @@ WITH e AS (
 SELECT item_id, week_start, SUM(v) AS views, SUM(b) AS bookings, SUM(b) / NULLIF(SUM(v), 0)::DOUBLE AS conversion
 FROM e GROUP BY 1, 2
 """
+
+
+def tour_profile(spark: SparkSession, catalog: Catalog, until=EXTRACTION_DAY) -> DataFrame:
+    """Every tour's market, sales, traffic and archived forecast runs, to choose which tours to forecast.
+
+    Reads catalog tables and stores the result as ``tour_profile`` beside them.
+    """
+    tours, locations, views, archive = load(spark, catalog, "tours", "locations", "page_views", "forecast_archive")
+    sold = daily(spark, catalog, end=until).groupBy("item_id").agg(
+        F.min("service_date").alias("first_date"), F.max("service_date").alias("last_date"),
+        F.count(F.lit(1)).alias("selling_days"), F.sum("qty").alias("qty"))
+    viewed = P.page_view_counts(views).select("item_id", "views")
+    runs = archive.groupBy("item_id").agg(F.count_distinct("snapshot_date").alias("forecast_runs"))
+    named = tours.join(locations.select("location_id", "location_name"), "location_id", "left").select(
+        "item_id", F.concat_ws("_", "location_name", "category_2").alias("label"), "is_online")
+    for part in (sold, viewed, runs):
+        named = named.join(part, "item_id", "left")
+    return write_table(named.fillna(0, ["selling_days", "qty", "views", "forecast_runs"]), catalog.name_of("tour_profile"))

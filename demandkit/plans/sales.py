@@ -20,12 +20,12 @@ from demandkit.plans.common import (
 )
 from demandkit.session import checkpointed, new_run_dir
 from demandkit.sources import sinks
-from demandkit.sources.tables import TABLE_SCHEMAS, read_dataset
+from demandkit.sources.tables import read_table
 
 
 def read_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw booking table under its declared schema, every stored row."""
-    return read_dataset(spark, f"{data_dir.rstrip('/')}/bookings.parquet", TABLE_SCHEMAS["bookings"])
+    return read_table(spark, data_dir, "bookings")
 
 
 READ_DATASET_SQL = "SELECT * FROM bookings"

@@ -1,6 +1,6 @@
 """Readers and writers for the demand tables."""
 
-from demandkit.sources.tables import TABLE_SCHEMAS, read_dataset, read_table
-from demandkit.sources.sinks import export_csv, write_parquet
+from demandkit.sources.tables import TABLE_SCHEMAS, Catalog, read_dataset, read_table
+from demandkit.sources.sinks import export_csv, write_parquet, write_table
 
-__all__ = ["TABLE_SCHEMAS", "read_dataset", "read_table", "write_parquet", "export_csv"]
+__all__ = ["TABLE_SCHEMAS", "Catalog", "read_dataset", "read_table", "write_parquet", "write_table", "export_csv"]

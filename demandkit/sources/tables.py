@@ -1,12 +1,14 @@
 """Declared schemas of the input tables and schema-checked readers.
 
-Tables are Parquet. Reading with a declared schema keeps types stable
+Tables are Parquet files in a folder, or named in Spark's catalog. Reading with a declared schema keeps types stable
 (timestamps without zone, money as decimal(18,2)) and fails early when a
 producer drops a column, instead of silently reading NULLs.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -74,6 +76,24 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+@dataclass(frozen=True)
+class Catalog:
+    """Tables and views named in Spark's catalog, as the input of a job instead of a folder.
+
+    Without a ``database`` (``db``, or ``catalog.db``) names are resolved as in a query: temporary views first, then the
+    current database.
+    """
+
+    database: str | None = None
+
+    def name_of(self, table: str) -> str:
+        return f"{self.database}.{table}" if self.database else table
+
+
+#: Where a job finds its tables: the folder with ``<table>.parquet``, or a catalog.
+Source = str | Catalog
+
+
 def _types_match(declared: T.DataType, found: T.DataType) -> bool:
     if declared == found:
         return True
@@ -83,6 +103,21 @@ def _types_match(declared: T.DataType, found: T.DataType) -> bool:
     return isinstance(declared, stamps) and isinstance(found, stamps)
 
 
+def _check_columns(df: DataFrame, declared: T.StructType, where: str) -> None:
+    """Raise unless ``df`` has every declared column with a compatible type."""
+    found = {f.name: f.dataType for f in df.schema.fields}
+    missing = [f.name for f in declared.fields if f.name not in found]
+    if missing:
+        raise ValueError(f"{where}: declared columns missing: {missing}")
+    wrong = [
+        f"{f.name} ({found[f.name].simpleString()} != {f.dataType.simpleString()})"
+        for f in declared.fields
+        if not _types_match(f.dataType, found[f.name])
+    ]
+    if wrong:
+        raise ValueError(f"{where}: columns with unexpected types: {wrong}")
+
+
 def read_dataset(
     spark: SparkSession,
     path: str,
@@ -110,17 +145,7 @@ def read_dataset(
         else:
             read_schema = schema
         if fmt == "parquet":
-            found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
-            missing = [f.name for f in read_schema.fields if f.name not in found]
-            if missing:
-                raise ValueError(f"{path}: declared columns missing: {missing}")
-            wrong = [
-                f"{f.name} ({found[f.name].simpleString()} != {f.dataType.simpleString()})"
-                for f in read_schema.fields
-                if not _types_match(f.dataType, found[f.name])
-            ]
-            if wrong:
-                raise ValueError(f"{path}: columns with unexpected types: {wrong}")
+            _check_columns(spark.read.parquet(path), read_schema, path)
         df = reader.schema(read_schema).load(path)
     if rename:
         for old, new in rename.items():
@@ -128,8 +153,25 @@ def read_dataset(
     return df
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, declared: bool = True) -> DataFrame:
-    """Read table ``name`` stored as ``<data_dir>/<name>.parquet``."""
-    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+def read_table(spark: SparkSession, source: Source, name: str, declared: bool = True) -> DataFrame:
+    """Read table ``name`` from a folder or a catalog, checked against its declared schema."""
     schema = TABLE_SCHEMAS.get(name) if declared else None
-    return read_dataset(spark, path, schema)
+    if not isinstance(source, Catalog):
+        return read_dataset(spark, f"{source.rstrip('/')}/{name}.parquet", schema)
+    df = spark.table(source.name_of(name))
+    if schema is None:
+        return df
+    _check_columns(df, schema, source.name_of(name))
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def stream_table(spark: SparkSession, source: Source, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Table ``name`` as a stream of its files: those under the path ``source``, or those of the catalog's table."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if not isinstance(source, Catalog):
+        return reader.schema(TABLE_SCHEMAS[name]).parquet(source)
+    df = reader.table(source.name_of(name))
+    _check_columns(df, TABLE_SCHEMAS[name], source.name_of(name))
+    return df

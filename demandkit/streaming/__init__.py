@@ -1,6 +1,6 @@
-"""Structured Streaming jobs: current booking state and page-view counts.
+"""Structured Streaming jobs: current booking state, daily sales and page-view counts.
 
-Both jobs read their table folder as a file stream, keep exactly-once
-progress in a checkpoint folder, and write results that a replayed
-micro-batch cannot duplicate.
+The jobs read a table's files as a stream, keep exactly-once progress in a
+checkpoint folder, and write results that a replayed micro-batch cannot
+duplicate.
 """
