@@ -217,6 +217,10 @@ def score_models_and_chains(spark: SparkSession, data_dir: str, panel_end="2026-
     return every.join(scores, ["model", "chain"], "left").fillna(0, ["undefined_rows", "lost_rows", "n_rows"])
 
 
+#: Stands for a feature that a target chain left undefined.
+UNDEFINED = -1e6
+
+
 def gbt_forecast(dense: DataFrame, cutoff, horizon: int = 90, max_iter: int = 500, depth: int = 5,
                  step: float = 0.25, steps=("log", "scale"), young: bool = False) -> DataFrame:
     """Train one boosted-tree model over all series on history before ``cutoff`` and forecast ``horizon`` days.
@@ -244,13 +248,10 @@ def gbt_forecast(dense: DataFrame, cutoff, horizon: int = 90, max_iter: int = 50
     codes = X.encode_series(dense.where(F.col(DATE) < F.lit(c)), KEYS[0])
     feats = feats.join(codes, KEYS[0], "left").withColumn("is_weekend", F.col("is_weekend").cast("double"))
     assembler = VectorAssembler(inputCols=X.FEATURE_COLUMNS, outputCol="features", handleInvalid="keep")
-    # A chain can leave a target undefined (log of a value at or below -1);
-    # rows whose target or features are undefined are left out of training
-    # and get no forecast.
-    complete = F.col("_target").isNotNull()
-    for c in X.FEATURE_COLUMNS:
-        complete = complete & F.col(c).isNotNull()
-    train = assembler.transform(feats.where(F.col("_train") & complete)).select(
+    # A chain can leave values undefined (log of a value at or below -1). Rows with an undefined target are left out
+    # of training; an undefined feature gets a value far from all others, which trees split off like a missing one.
+    feats = feats.fillna(UNDEFINED, X.FEATURE_COLUMNS)
+    train = assembler.transform(feats.where(F.col("_train") & F.col("_target").isNotNull())).select(
         "features", F.col("_target").alias("label"))
     # Boosting scans the training table once per tree level; it is written
     # to the shared checkpoint folder once (cutting the feature lineage,
@@ -265,9 +266,9 @@ def gbt_forecast(dense: DataFrame, cutoff, horizon: int = 90, max_iter: int = 50
         model = Fc.gbt_regressor(max_iter, depth, step).fit(train)
     finally:
         train.unpersist()
-    ready = F.lit(True) if young else F.datediff("_last", "_first") >= 365
-    for c in X.FEATURE_COLUMNS:
-        ready = ready & F.col(c).isNotNull()
+    ready = F.datediff(DATE, "_first") >= 365
+    if not young:
+        ready = ready & (F.datediff("_last", "_first") >= 365)
     future = feats.where((F.col("_role") == "future") & ready)
     pred = model.transform(assembler.transform(future))
     return pred.select(*KEYS, DATE, R.invert_chain(F.col("prediction"), list(steps)).alias("forecast"))

@@ -11,7 +11,7 @@ from demandkit.operators import features as X
 from demandkit.operators.intervals import join_valid_at
 from demandkit.operators.series import date_spine
 from demandkit.plans import forecast
-from demandkit.sources.tables import read_table
+from demandkit.sources.tables import TABLE_SCHEMAS, read_table
 from tests.compare import check
 
 T0 = dt.datetime(2026, 1, 1)
@@ -86,17 +86,15 @@ def test_any_model_can_be_held_out(spark, small_dir):
 
 
 def panel_dir(spark, path):
-    """Bookings made up for the test: two items sell every second day and triple from 2024 to 2025; one stays flat."""
+    """Bookings made up for the test: all items sell every second day; two triple their sales from 2024 to 2025."""
     rows = []
     for item, growth in ((1, 3), (2, 3), (3, 1)):
-        for day in range(0, 1000, 2):
-            when = dt.datetime(2024, 1, 1, 10) + dt.timedelta(days=day)
-            rows.append((item * 10_000 + day, item, item, when, when - dt.timedelta(days=3), None, 10 * (growth if when.year > 2024 else 1), None, 1, False, when))
-    from demandkit.sources.tables import TABLE_SCHEMAS
-
+        for day in range(0, 1280, 2):
+            when = dt.datetime(2023, 1, 1, 10) + dt.timedelta(days=day)
+            rows.append((item * 10_000 + day, item, item, when, when - dt.timedelta(days=3), None, 20 * (growth if when.year > 2024 else 1), None, 1, False, when))
     spark.createDataFrame(rows, TABLE_SCHEMAS["bookings"]).write.parquet(f"{path}/bookings.parquet")
     spark.createDataFrame([(1, "active")], TABLE_SCHEMAS["statuses"]).write.parquet(f"{path}/statuses.parquet")
-    archive = [(dt.date(2026, 4, 1), dt.date(2026, 4, 1) + dt.timedelta(days=d), i, 1.0, 30.0, None) for i in (1, 3) for d in range(90)]
+    archive = [(dt.date(2026, 4, 1), dt.date(2026, 4, 1) + dt.timedelta(days=d), i, 1.0, 60.0, None) for i in (1, 3) for d in range(90)]
     spark.createDataFrame(archive, TABLE_SCHEMAS["forecast_archive"]).write.parquet(f"{path}/forecast_archive.parquet")
     return str(path)
 
@@ -114,5 +112,5 @@ def test_benchmark_scores_the_archive_on_booked_tickets(spark, tmp_path):
     rows = {r["forecast_name"]: r for r in forecast.regular_forecast_benchmark(spark, folder, max_iter=2).collect()}
     regular = [r["item_id"] for r in spark.read.parquet(f"{folder}/forecast_archive.parquet").select("item_id").distinct().collect()]
     assert rows["archive"]["n_rows"] == rows["model"]["n_rows"] == 90 * len(regular)
-    # Item 1 sells 30 tickets and item 3 sells 10 on 45 of 90 days; the archive says 30 on every day.
-    assert rows["archive"]["wape_micro"] == pytest.approx((45 * 30 + 45 * 20 + 45 * 30) / (45 * 40))
+    # On 45 of 90 days item 1 sells 60 tickets and item 3 sells 20; the archive says 60 on every day.
+    assert rows["archive"]["wape_micro"] == pytest.approx((45 * 60 + 45 * 40 + 45 * 60) / (45 * 80))
