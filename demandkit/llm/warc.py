@@ -1,7 +1,7 @@
 """Web archives (WARC) of captured pages, and the ordered history of captures that an index over them gives.
 
-Spark writes the archives as text, with the empty line that ends a record as separator, and reads them back as whole
-files. Each archive gives a run of captures, sorted by URL key and time. Runs are merged by ranges of that order: a
+Spark writes the archives as packed text, with the empty line that ends a record as separator, and reads them back as
+whole files. Each archive gives a run of captures, sorted by URL key and time. Runs are merged by ranges of that order: a
 task takes its range's slice of every run and merges the slices with a loser tree. Its files in sequence hold all
 captures in order.
 """
@@ -9,6 +9,7 @@ captures in order.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 from collections.abc import Iterator
 from itertools import groupby
@@ -23,7 +24,7 @@ from demandkit.llm.common import staged
 from demandkit.session import new_run_dir
 
 END = "\r\n\r\n"
-#: About the size of an archive. One is read as a whole, so a task needs a few times this much memory.
+#: About the size of an unpacked archive. One is read as a whole, so a task needs a few times this much memory.
 ARCHIVE_BYTES = 16 << 20
 #: Captures that one task merges.
 CAPTURES_PER_RANGE = 100_000
@@ -89,7 +90,7 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
     shared = groups.where((F.col("n") > 1) & (F.col("size") >= min_bytes)).select("digest", "original")
     refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("original")), F.col("original"))
     records = rows.join(shared, "digest", "left").select(record(refers_to).alias("record"))
-    records.write.option("lineSep", END).option("maxRecordsPerFile", per_archive).text(path)
+    records.write.option("lineSep", END).option("maxRecordsPerFile", per_archive).text(path, compression="gzip")
 
 
 def url_key(url: str) -> str:
@@ -112,7 +113,7 @@ def page_of(name: str | None) -> int | None:
 
 
 def captures_in(archive: str, content: bytes) -> Iterator[tuple]:
-    """The captures in an archive, in the order of :data:`CAPTURE`. Bodies are checked against their digests."""
+    """The captures in an unpacked archive, in the order of :data:`CAPTURE`. Bodies are checked against their digests."""
     at, end = 0, END.encode()
     while at < len(content):
         start, body = at, content.index(end, at) + len(end)
@@ -184,7 +185,7 @@ def _sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for archive, content in zip(batch.column(0), batch.column(1)):
             name = archive.as_py().rsplit("/", 1)[-1]
-            yield to_batch(sorted(captures_in(name, content.as_py()), key=sort_key))
+            yield to_batch(sorted(captures_in(name, gzip.decompress(content.as_py())), key=sort_key))
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
