@@ -1,8 +1,10 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept, decides, and
-returns documents again; the last returns the packed pieces. ``run`` applies
-them in order and writes each result to the cluster's shared folder, so a lost
+returns documents again; the last returns the packed pieces. A stage reads the
+columns of :data:`COLUMNS` and ignores others, judges each row for itself,
+takes a null text as an empty one and gives no rows for an empty table.
+``run`` applies the stages in order and writes each result to the cluster's shared folder, so a lost
 executor never costs more than one stage.
 """
 
@@ -26,21 +28,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group with near-equal fingerprints: that with the smallest id.
 
-    Rows without an id can't be told from others and are kept; of repeated
-    rows of one id one is kept.
+    A document is told by its id and text together, so texts that share an id, or have none, are judged one by one. Of
+    repeated rows one is kept.
     """
-    groups = simhash.near_duplicates(docs)
-    dropped = groups.filter("doc_id != component_id").select("doc_id").distinct()
-    repeated = groups.groupBy("doc_id").count().filter("count > 1 AND doc_id IS NOT NULL").select("doc_id")
-    kept = docs.select(*COLUMNS).join(dropped, "doc_id", "left_anti")
+    keyed = docs.select(*COLUMNS).withColumn("_key", F.struct("doc_id", F.xxhash64("text").alias("hash")))
+    groups = staged(simhash.near_duplicates(keyed, id_col="_key").select(F.col("doc_id").alias("_key"), "component_id"), "corpus_groups")
+    dropped = groups.filter("_key != component_id").select("_key").distinct()
+    repeated = groups.filter("_key = component_id").groupBy("_key").count().filter("count > 1").select("_key")
+    kept = keyed.join(dropped, "_key", "left_anti")
     if repeated.isEmpty():
         return kept.select(*COLUMNS)
-    once = kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*COLUMNS[1:])).alias("d"))
-    return kept.join(repeated, "doc_id", "left_anti").select(*COLUMNS).union(once.select("doc_id", "d.*"))
+    once = kept.join(repeated, "_key", "left_semi").groupBy("_key").agg(F.min(F.struct(*COLUMNS)).alias("d")).select("d.*")
+    return kept.join(repeated, "_key", "left_anti").select(*COLUMNS).union(once)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, personal data replaced by its kind."""
+    """All documents, personal data replaced by its kind; null texts stay null."""
     redacted = personal_data.redacted(docs.select(*COLUMNS))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
