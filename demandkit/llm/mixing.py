@@ -1,12 +1,12 @@
 """Mix sources to target weights by weighted fair queueing.
 
 Each source is a queue of its documents in shuffled order, repeated as often
-as a document may be used. A document leaves its queue at a virtual time: the
-words that its source has sent by then, divided by the source's weight. Taking
-documents in order of virtual time until the budget is spent gives every
-source its share, and what an exhausted source leaves over goes to the others
-by weight. The time at which the budget is spent follows from the sources'
-sizes alone, so the cut is a filter rather than a count over sorted rows.
+as a document may be used. A document leaves its queue at its virtual finish
+time: the words that its source has sent by then, divided by the source's
+weight. Documents are sorted by that time over all sources and taken until the
+budget is spent. That gives every source its share, and what an exhausted
+source leaves over goes to the others by weight. The order is cut on rows of a
+few numbers, before any text moves.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandkit.llm.common import WORD, text_of
+from demandkit.llm.common import WORD, staged, text_of
 
 
 def mixture_plan(totals: DataFrame, weights: tuple[float, ...], budget: float, max_epochs: int) -> DataFrame:
@@ -79,30 +79,59 @@ def queue_documents(
     )
 
 
-def words_taken(queued: DataFrame, max_epochs: int = 2) -> DataFrame:
-    """Add ``taken``: how many words of each document the mix takes, repeats counted.
+def finish_times(queued: DataFrame, max_epochs: int = 2) -> DataFrame:
+    """Every document once per epoch, with the virtual times ``_start`` and ``_finish`` between which it is sent."""
+    copies = queued.withColumn("_epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
+    sent = F.col("before") + F.col("_epoch") * F.col("source_size")
+    return copies.withColumn("_start", sent / F.col("weight")).withColumn("_finish", (sent + F.col("size")) / F.col("weight"))
 
-    The document at which a source reaches its target is taken in part, so a
-    source's words add up to its target, rounded.
+
+def cut_time(queued: DataFrame, budget: float = 1.5, max_epochs: int = 2) -> float:
+    """The virtual time at which documents, taken in order of finish time, have used up the budget.
+
+    The sorted order is summed per range and then within the one range where the budget ends. At the finish time found
+    there, other sources are amid a document; their words sent so far count too, so the time is moved back until all
+    words sent are the budget. Each move is one pass over the sorted rows, and few are needed: the pace at which words
+    are sent changes only when a source ends.
     """
-    taken = sum(
-        (
-            F.greatest(F.lit(0), F.least(F.col("size"), F.round("target").cast("long") - F.col("before") - epoch * F.col("source_size")))
-            for epoch in range(max_epochs)
-        ),
-        F.lit(0),
-    )
-    return queued.withColumn("taken", taken.cast("long"))
+    rows = finish_times(queued, max_epochs).filter("size > 0").select("_start", "_finish", "size", "weight")
+    order = staged(rows.repartitionByRange("_finish").sortWithinPartitions("_finish").withColumn("_range", F.spark_partition_id()), "finish_times")
+    ranges = order.groupBy("_range").agg(F.sum("size").alias("words"))
+    words = (ranges.agg(F.sum("words")).first()[0] or 0) / max_epochs * budget
+    behind = F.coalesce(F.sum("words").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    last = ranges.select("_range", behind.alias("behind")).filter(F.col("behind") < words).orderBy(F.desc("_range")).first()
+    if last is None:
+        return 0.0
+    total = last["behind"] + F.sum("size").over(Window.orderBy("_finish").rowsBetween(Window.unboundedPreceding, 0))
+    in_range = order.filter(F.col("_range") == last["_range"]).select("_finish", total.alias("total"))
+    time = in_range.agg(F.coalesce(F.min(F.when(F.col("total") >= words, F.col("_finish"))), F.max("_finish"))).first()[0]
+    while True:
+        sent = F.least(F.col("size"), F.greatest(F.lit(0.0), (F.lit(time) - F.col("_start")) * F.col("weight")))
+        pace = F.sum(F.when((F.col("_start") < time) & (F.col("_finish") >= time), F.col("weight")))
+        now = order.agg(F.sum(sent).alias("sent"), pace.alias("pace")).first()
+        if abs(now["sent"] - words) <= max(0.01, 1e-9 * words) or not now["pace"]:
+            return time
+        time += (words - now["sent"]) / now["pace"]
+
+
+def words_taken(queued: DataFrame, budget: float = 1.5, max_epochs: int = 2) -> DataFrame:
+    """Add ``finish``, a document's first virtual finish time, and ``taken``, how many of its words the mix takes.
+
+    Repeats count. The document that a source is amid when the budget ends is taken in part.
+    """
+    end = cut_time(queued, budget, max_epochs)
+    sent = F.lit(end) * F.col("weight") - F.col("before")
+    parts = [F.greatest(F.lit(0), F.least(F.col("size"), F.round(sent - epoch * F.col("source_size")).cast("long"))) for epoch in range(max_epochs)]
+    finish = (F.col("before") + F.col("size")) / F.col("weight")
+    return queued.withColumn("taken", sum(parts, F.lit(0)).cast("long")).withColumn("finish", finish)
 
 
-def mixed_documents(queued: DataFrame, columns: list[str], max_epochs: int = 2) -> DataFrame:
-    """The mix itself: whole documents, repeated where the mix repeats them, in order of virtual time.
+def mixed_documents(queued: DataFrame, columns: list[str], budget: float = 1.5, max_epochs: int = 2) -> DataFrame:
+    """The mix itself: whole documents, repeated where the mix repeats them, in order of virtual finish time.
 
-    A document belongs to the mix in an epoch if its middle lies before its
-    source's target. Texts without words follow the same rule and cost nothing.
+    A document that a source is amid when the budget ends belongs to the mix if half of it is sent by then. Texts
+    without words follow the same rule and cost nothing.
     """
-    epochs = F.array(*[F.lit(e) for e in range(max_epochs)])
-    middle = F.col("before") + F.col("size") / 2
-    copies = queued.withColumn("_epoch", F.explode(epochs)).filter(middle + F.col("_epoch") * F.col("source_size") <= F.col("target"))
-    time = (F.col("before") + F.col("size") + F.col("_epoch") * F.col("source_size")) / F.col("weight")
-    return copies.withColumn("_time", time).repartitionByRange("_time").sortWithinPartitions("_time").select(*columns)
+    copies = finish_times(queued, max_epochs)
+    taken = copies.filter((F.col("_start") + F.col("_finish")) / 2 <= cut_time(queued, budget, max_epochs))
+    return taken.repartitionByRange("_finish").sortWithinPartitions("_finish").select(*columns)

@@ -38,7 +38,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mixture takes that weighs the sources 3, 1, 2 in turn."""
     queued = mixing.queue_documents(documents(spark, data_dir).select("doc_id", "text", "source"))
-    return mixing.words_taken(queued).select("doc_id", "size", "source_size", "target", "taken")
+    return mixing.words_taken(queued).select("doc_id", "size", "source_size", "target", "taken", "finish")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,18 @@ def test_sources_meet_their_targets(request, table):
     assert Counter(map(tuple, rows)) == Counter(tuple(r) for r in plan.select(*rows[0].asDict()).collect())
 
 
+def test_the_budget_ends_the_order_of_finish_times(documents):
+    queued = mixing.queue_documents(documents, bucket_docs=20)
+    rows = sorted(mixing.finish_times(queued).collect(), key=lambda r: r["_finish"])
+    end, budget, sent = mixing.cut_time(queued), 1.5 * sum(r["size"] for r in rows) / 2, 0
+    for r in rows:
+        if r["_finish"] <= end:
+            sent += r["size"]
+        elif r["_start"] < end:
+            sent += (end - r["_start"]) * r["weight"]
+    assert sent == pytest.approx(budget, abs=0.1)
+
+
 def test_the_mix_repeats_whole_documents(documents):
     queued = mixing.queue_documents(documents, bucket_docs=20)
     longest = {r["source"]: (r["n"], r["t"]) for r in queued.groupBy("source").agg(F.max("size").alias("n"), F.first("target").alias("t")).collect()}
