@@ -208,7 +208,9 @@ def fit(labelled: DataFrame, max_docs: int = 3_000, max_toxic: int = 2_000, max_
     common = [r["word"] for r in rates.orderBy(F.desc("n0"), "word").limit(clean_marks).collect()]
     parts = sample.select("toxic", F.posexplode(F.split("text", r"[.!?\n]+")).alias("at", "s")).filter("length(s) > 2")
     mixed = F.xxhash64("s", "at")
-    clean = parts.filter("toxic = 0").orderBy(mixed).limit(max_clean).select(F.substring("s", 1, 400).alias("s"))
+    # Long sentences serve in pieces.
+    pieces = F.explode(F.regexp_extract_all("s", F.lit("(?s).{1,400}"), F.lit(0))).alias("s")
+    clean = parts.filter("toxic = 0").select("at", pieces).orderBy(mixed).limit(max_clean).select("s")
     toxic = (
         parts.filter("toxic = 1")
         .select("at", F.explode(F.split("s", r"\s+")).alias("s"))
