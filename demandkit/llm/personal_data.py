@@ -6,8 +6,8 @@ rule confirms, also rewritten into forms that the rules don't match, teach
 gradient-boosted trees what such data looks like and what stands around it; the
 rule's own checks (checksum, value ranges) are not among the features. Their
 opposite are proposals that evidently mean something else: parts of codes,
-numbers named as such, and dates. All others count as neither. They are taken
-if their score passes a threshold per kind, above which nearly all proposals
+numbers named as such, and dates. All others count as neither. Proposals are
+taken if their score passes a threshold per kind, above which nearly all proposals
 of known meaning are personal data. The trees run as SQL expressions inside the
 scan.
 """
@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -39,17 +40,21 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 LIKE_EMAIL = r"(?<![^\s@])(?:(?!\(at\)|\[at\])[^\s@])++ ?(?:@|\(at\)|\[at\]) ?[^\s@]++"
 LIKE_NUMBER = r"(?<![0-9])[+(]{0,2}[0-9](?:[ ().-]{0,2}+[0-9]){7,}+"
 
-#: What stands before a number that is named as something else, and dates.
+#: Names of the data looked for, and what stands before a number that is named as something else; and dates.
+OWN_NAME = r"(?i)mail|tel|phone|call|fax|mobil|cell|card|visa|karte|carte|tarjeta|host|addr"
 OTHER_NAME = r"(?i)(?:\b(?:part|item|order|invoice|article|serial|version|build|isbn|issn|sku|ref|id|no|nr)\b[\s.:#=-]*|#)$"
 DATE = r"^(?:(?:19|20)[0-9]{2}[ .-]?[01][0-9][ .-]?[0-3][0-9]|[0-3]?[0-9][ .-][0-3]?[0-9][ .-](?:19|20)[0-9]{2})(?![0-9])"
-#: Per kind, pattern and replacement of other ways to write it.
+#: Per kind, other ways to write it: patterns and replacements, one after the other.
 REWRITTEN = {
-    "email": [("@", "(at)"), ("@", "[at]"), ("@", " (at) ")],
-    "phone": [(r"^\+", ""), (r"^\+[0-9]{1,3}[ .-]+", ""), (r"[ ().-]+|^\+", "-"), (r"[ ().-]+", ".")],
-    "card": [(r"([0-9]{4})[ -]?(?=[0-9])", "$1-"), (r"([0-9]{4})[ -]?(?=[0-9])", "$1 ")],
+    "email": [[("@", "(at)")], [("@", "[at]")], [("@", " (at) ")]],
+    "phone": [
+        [(r"^\+", "")], [(r"^\+[0-9]{1,3}[ .-]+", "")], [(r"[ ().-]+|^\+", "-")], [(r"[ ().-]+", ".")],
+        [(r"^\+[0-9]{1,3}[ .-]*\(?", "0"), (r"[ ().-]+", " ")],  # as dialled inside the country
+    ],
+    "card": [[(r"([0-9]{4})[ -]?(?=[0-9])", "$1-")], [(r"([0-9]{4})[ -]?(?=[0-9])", "$1 ")]],
 }
 
-FEATURES = ("length", "digits", "groups", "dots", "spaces", "dashes", "plus", "brackets", "at", "letter_before", "letter_after", "named")
+FEATURES = ("length", "digits", "groups", "dots", "spaces", "dashes", "plus", "brackets", "at", "letter_before", "letter_after", "named", "other_name", "date")
 
 
 def digits(value: Column) -> Column:
@@ -87,8 +92,9 @@ def proposals(text: Column) -> Column:
     like_email = spans.find(text, LIKE_EMAIL, "email", 0, F.contains(text, F.lit("@")) | F.contains(text, F.lit("at)")) | F.contains(text, F.lit("at]")))
     numbers = spans.find(text, LIKE_NUMBER, "number", 1, text.rlike("[0-9]{2}"))
 
-    def described(s: Column) -> Column:
-        value, before = s["value"], F.substr(text, F.greatest(s["start"] - 24, F.lit(0)) + 1, F.least(s["start"], F.lit(25)))
+    def described(s: Column, parts: Column) -> Column:
+        value, after = s["value"], spans.cut(parts, s["end"], F.lit(1))
+        before = spans.cut(parts, F.greatest(s["start"] - 24, F.lit(0)), F.least(s["start"], F.lit(24)))
 
         def signs(pattern: str) -> Column:
             return F.regexp_count(value, F.lit(pattern)).cast("double")
@@ -96,32 +102,36 @@ def proposals(text: Column) -> Column:
         dots, n_digits = signs(r"\."), signs("[0-9]")
         number = F.when((dots == 3) & (n_digits <= 12), "ip").when(value.startswith("+") | value.startswith("(") | (n_digits < 13), "phone").otherwise("card")
         kind = F.when(s["kind"] == "email", "email").otherwise(number)
-        in_code = F.rlike(before, F.lit(r"[\p{L}_=]$")) | F.rlike(F.substr(text, s["end"] + 1, F.lit(1)), F.lit(r"[\p{L}_=]"))
-        other = (s["kind"] == "number") & (in_code | F.rlike(before, F.lit(OTHER_NAME)) | F.rlike(value, F.lit(DATE)))
+        in_code = F.rlike(before, F.lit(r"[\p{L}_=]$")) | F.rlike(after, F.lit(r"[\p{L}_=]"))
+        # In "phone no" or "card id" the first word says what the number is.
+        own, date = F.rlike(before, F.lit(OWN_NAME)), F.rlike(value, F.lit(DATE))
+        other_name = F.rlike(before, F.lit(OTHER_NAME)) & ~own
+        other = (s["kind"] == "number") & (in_code | other_name | date)
         columns = (
             F.length(value).cast("double"), n_digits, signs("[0-9]+"), dots, signs(" "), signs("-"), signs(r"\+"), signs(r"[()]"), signs("@"),
             F.rlike(before, F.lit(r"[\p{L}_=]$")).cast("double"),
-            F.rlike(F.substr(text, s["end"] + 1, F.lit(1)), F.lit(r"[\p{L}_=]")).cast("double"),
-            F.rlike(before, F.lit(r"(?i)mail|tel|phone|call|fax|mobil|card|visa|karte|carte|tarjeta|host|addr")).cast("double"),
+            F.rlike(after, F.lit(r"[\p{L}_=]")).cast("double"),
+            own.cast("double"), other_name.cast("double"), date.cast("double"),
         )
         return F.struct(
             s["start"].alias("start"), F.array_position(F.array(*map(F.lit, KINDS)), kind).cast("int").alias("rank"), s["end"].alias("end"),
             kind.alias("kind"), value.alias("value"), other.alias("other"), *[c.alias(n) for n, c in zip(FEATURES, columns, strict=True)],
         )
 
-    return F.transform(F.concat(like_email, numbers), described)
+    return spans.given(spans.chunks(text), lambda parts: F.transform(F.concat(like_email, numbers), lambda s: described(s, parts)))
 
 
 def rewritten(text: Column, found: Column) -> Column:
     """Proposals for the found spans in their context, each written in the other ways of its kind."""
 
-    def forms(f: Column) -> Column:
-        before = F.substr(text, F.greatest(f["start"] - 24, F.lit(0)) + 1, F.least(f["start"], F.lit(24)))
-        after = F.substr(text, f["end"] + 1, F.lit(1))
-        ways = [(kind, F.regexp_replace(f["value"], pattern, new)) for kind, pairs in REWRITTEN.items() for pattern, new in pairs]
+    def forms(f: Column, parts: Column) -> Column:
+        before = spans.cut(parts, F.greatest(f["start"] - 24, F.lit(0)), F.least(f["start"], F.lit(24)))
+        after = spans.cut(parts, f["end"], F.lit(1))
+        ways = [(kind, reduce(lambda v, step: F.regexp_replace(v, *step), steps, f["value"])) for kind, others in REWRITTEN.items() for steps in others]
         return F.array_compact(F.array(*[F.when(f["kind"] == kind, F.concat(before, value, after)) for kind, value in ways]))
 
-    described = F.flatten(F.transform(F.flatten(F.transform(found, forms)), proposals))
+    written = spans.given(spans.chunks(text), lambda parts: F.flatten(F.transform(found, lambda f: forms(f, parts))))
+    described = F.flatten(F.transform(written, proposals))
     return F.filter(described, lambda p: ~p["other"])
 
 
@@ -129,9 +139,8 @@ def scan(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``found`` (confirmed spans), ``proposed`` (proposals, each with ``sure``: whether a rule confirmed it) and ``variants``."""
     text = text_of(text_col)
     scanned = docs.withColumn("found", confirmed(text)).withColumn("proposed", proposals(text))
-    sure = F.transform(
-        "proposed", lambda p: p.withField("sure", F.exists("found", lambda f: (f["start"] < p["end"]) & (p["start"] < f["end"])))
-    )
+    sure = spans.given(
+        spans.by_place(F.col("found")), lambda placed: F.transform("proposed", lambda p: p.withField("sure", spans.touches(placed, p))))
     return scanned.withColumn("proposed", sure).withColumn("variants", rewritten(text, F.col("found")))
 
 
@@ -200,7 +209,7 @@ def selected(model: Trees | None) -> Column:
     if model is None or not model.thresholds:
         return found
     limit = F.create_map(*[F.lit(x) for pair in model.thresholds.items() for x in pair])
-    near = F.filter("proposed", lambda p: ~p["sure"] & ~p["other"] & (model.score(p) >= F.coalesce(limit[p["kind"]], F.lit(2.0))))
+    near = F.filter("proposed", lambda p: ~p["sure"] & (model.score(p) >= F.coalesce(limit[p["kind"]], F.lit(2.0))))
     plain = F.transform(near, lambda p: F.struct(p["start"], (p["rank"] - 1).alias("rank"), p["end"], p["kind"], p["value"]))
     return F.concat(found, plain.cast(spans.SPANS))
 

@@ -5,9 +5,11 @@ characters they use. Four tests compare each with random symbols of that
 encoding: chi-squared on the symbol frequencies, the number of runs in the
 upper and lower half of the alphabet, the correlation of neighbours, and how
 much likelier its letter pairs are in the documents' own words. Random strings
-spread evenly over the joint p-value, written words crowd near zero. So the
-cutoff is the share of random strings that may be missed, however few there
-are among how many words.
+spread evenly over the joint p-value, written words crowd near zero. A cutoff
+is therefore the share of random strings that it misses, and the strings above
+one half tell how many of those above the cutoff are words. Each class of
+lengths takes the lowest cutoff that keeps that share small, but never one so
+high that a rare key among many words would be lost.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandkit.llm import spans
-from demandkit.llm.common import text_of
+from demandkit.llm.common import staged, text_of
 
 KINDS = ("assign", "access", "hex")
 
@@ -150,15 +152,48 @@ def randomness(value: Column, written: np.ndarray) -> Column:
     return found[0]
 
 
-def secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", missed: float = 0.05) -> DataFrame:
+def length_class(value: Column) -> Column:
+    """Tens of characters, 80 and more as one."""
+    return F.least(F.floor(F.length(value) / 10), F.lit(8)).cast("int")
+
+
+def cutoffs(scored: DataFrame, missed: float, most_missed: float, false_share: float) -> dict[int, float]:
+    """The p-value from which strings count as random, for each class of lengths among the ``scored`` strings.
+
+    Random strings are as frequent on every part of the scale as above one half. What lies above a cutoff beyond that
+    are words taken for keys. The cutoff is the lowest from ``missed`` on at which they are at most ``false_share`` of
+    all taken, and ``most_missed`` if there is none. Each different string counts once.
+    """
+    strings = scored.select(F.explode("scored").alias("s")).select(F.col("s.span.value").alias("value"), "s.p").dropDuplicates(["value"])
+    levels = strings.groupBy(length_class(F.col("value")).alias("class"), F.floor(F.col("p") * 100).cast("int").alias("level")).count()
+    counts = np.zeros((9, 101))
+    for r in levels.collect():
+        counts[r["class"], r["level"]] = r["count"]
+    found = {}
+    for size, by_level in enumerate(counts):
+        evenly = by_level[50:].sum() / 50
+        for level in range(round(100 * missed), round(100 * most_missed) + 1):
+            taken = by_level[level:].sum()
+            if taken - evenly * (100 - level) <= false_share * taken:
+                break
+        found[size] = level / 100
+    return found
+
+
+def secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", missed: float = 0.05, most_missed: float = 0.1,
+            false_share: float = 0.1) -> DataFrame:
     """(doc_id, found, spans): spans of known forms, and all spans with the random strings (kind ``random``) apart from them.
 
-    About the share ``missed`` of random strings is not told from words. Null
-    and empty texts have none; repeated rows are searched each; an empty table
-    gives no rows.
+    About the share ``missed`` of random strings is not told from words, or up to ``most_missed`` where it takes that to
+    keep words to ``false_share`` of what is taken (see :func:`cutoffs`). Null and empty texts have no secrets; repeated
+    rows are searched each; an empty table gives no rows.
     """
     text = text_of(text_col)
-    scanned = docs.select(F.col(id_col).alias("doc_id"), known_forms(text).alias("found"), long_strings(text).alias("long"))
     written = written_pairs(docs, text_col)
-    taken = F.filter(spans.apart(F.col("long"), F.col("found")), lambda s: randomness(s["value"], written) >= missed)
-    return scanned.select("doc_id", "found", F.concat("found", longest(taken)).alias("spans"))
+    scanned = docs.select(F.col(id_col).alias("doc_id"), known_forms(text).alias("found"), long_strings(text).alias("long"))
+    tested = F.transform(spans.apart(F.col("long"), F.col("found")), lambda s: F.struct(s.alias("span"), randomness(s["value"], written).alias("p")))
+    scored = staged(scanned.select("doc_id", "found", tested.alias("scored")), "secrets")
+    limits = cutoffs(scored, missed, most_missed, false_share)
+    limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])
+    taken = F.filter("scored", lambda s: s["p"] >= limit[length_class(s["span"]["value"])])
+    return scored.select("doc_id", "found", F.concat("found", longest(F.transform(taken, lambda s: s["span"]))).alias("spans"))
