@@ -88,6 +88,8 @@ CASES = [
     (availability.partial_availability, availability.PARTIAL_AVAILABILITY_SQL, False),
     (availability.capacity_as_of, availability.CAPACITY_AS_OF_SQL, False),
     (availability.capacity_during_day, availability.CAPACITY_DURING_DAY_SQL, False),
+    (availability.capacity_when_booked, availability.CAPACITY_WHEN_BOOKED_SQL, False),
+    (availability.sold_out_days, availability.SOLD_OUT_DAYS_SQL, False),
     (history.open_bookings_as_of, history.OPEN_BOOKINGS_AS_OF_SQL, False),
     (history.on_the_books, history.ON_THE_BOOKS_SQL, False),
     (history.booking_curve, history.BOOKING_CURVE_SQL, False),
@@ -125,6 +127,7 @@ CASES = [
     (planning.mask_offline_days, planning.MASK_OFFLINE_DAYS_SQL, False),
     (planning.location_category_demand, planning.LOCATION_CATEGORY_DEMAND_SQL, False),
     (streams.stream_booking_state, streams.STREAM_BOOKING_STATE_SQL, False),
+    (streams.stream_daily_sales, streams.STREAM_DAILY_SALES_SQL, False),
     (streams.stream_page_view_counts, streams.STREAM_PAGE_VIEW_COUNTS_SQL, False),
 ]
 
