@@ -34,10 +34,6 @@ def ts_lit(value: DateLike | dt.datetime) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def date_lit(value: DateLike) -> Column:
-    return F.lit(as_date(value))
-
-
 def day_range(col: str | Column, start: DateLike, end: DateLike) -> Column:
     """``start <= date(col) < end`` written on the raw timestamp.
 
@@ -109,20 +105,6 @@ def week_of_month(col: str | Column) -> Column:
     return F.ceil((F.dayofmonth(col) + first_weekday) / 7).cast("int")
 
 
-def days_between(later: str | Column, earlier: str | Column) -> Column:
-    return F.datediff(later, earlier)
-
-
-def seconds_between(start: Column, end: Column) -> Column:
-    """Exact elapsed seconds (fractional) between two wall-clock timestamps."""
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(1_000_000.0)
-
-
-def epoch_day(col: str | Column) -> Column:
-    """Days since 1970-01-01."""
-    return F.unix_date(F.to_date(col))
-
-
 def add_months(value: DateLike, months: int) -> dt.date:
     """Calendar month arithmetic, clamping to the month's last day."""
     d = as_date(value)

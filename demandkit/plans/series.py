@@ -179,7 +179,7 @@ def build_dataset(spark: SparkSession, data_dir: str, start=EXPERIMENT_START, en
         dense.select("item_id").distinct()
         .select("item_id", F.explode(F.sequence(F.date_add(F.lit(last), 7), F.date_add(F.lit(last), 7 * horizon_weeks),
                                                 F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
-        .select("item_id", "week_start", F.lit(None).cast("long").alias("qty"), F.lit(True).alias("is_imputed"))
+        .select("item_id", "week_start", F.lit(None).cast("long").alias("qty"), F.lit(False).alias("is_imputed"))
     )
     write_parquet(dense.unionByName(future), f"{out}/inference", overwrite=True)
     write_parquet(W.yoy_scaling_factor(dense), f"{out}/weekly_baseline", overwrite=True)

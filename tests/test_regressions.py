@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from demandkit.operators import features as X
 from demandkit.operators import metrics as M
 from demandkit.operators import profile as P
-from demandkit.plans import features, forecast, history, profile, sales
+from demandkit.plans import features, forecast, history, profile, sales, series
 from demandkit.plans.common import dense_daily
 from demandkit.session import shared_dir
 
@@ -96,3 +96,13 @@ def test_checked_bookings_are_written_apart(spark, odd_dir):
 def test_feature_codes_match_the_series_codes(spark, small_dir):
     codes = {r["item_id"]: r["code"] for r in features.encode_series(spark, small_dir).collect()}
     assert {r["item_id"]: r["code"] for r in features.assemble_features(spark, small_dir).select("item_id", "code").distinct().collect()}.items() <= codes.items()
+
+
+def test_staged_tables_of_an_experiment(spark, odd_dir):
+    out = f"{shared_dir(spark)}/experiment"
+    dense = series.build_dataset(spark, odd_dir, out_dir=out)
+    staged = {t: spark.read.parquet(f"{out}/{t}") for t in ("daily_sales", "weekly_sales", "daily_dense", "weekly_dense", "inference", "weekly_baseline")}
+    assert staged["weekly_dense"].exceptAll(dense).isEmpty() and staged["weekly_baseline"].count() == dense.count()
+    assert staged["weekly_sales"].agg(F.sum("qty")).first() == staged["daily_sales"].agg(F.sum("qty")).first() == staged["daily_dense"].agg(F.sum("qty")).first()
+    future = staged["inference"].exceptAll(dense)
+    assert future.count() == 13 * dense.select("item_id").distinct().count() and future.where("qty IS NOT NULL OR is_imputed").isEmpty()
