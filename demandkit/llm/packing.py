@@ -29,6 +29,9 @@ PIECES = (
 #: Control characters that Python's split() drops and tokenizers keep.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 
+#: Characters a cached word may have on average, so that text without spaces can't fill the memory.
+WORD_LENGTH = 12
+
 _known: dict[str, dict[str, bytes]] = {}
 _tokenizers: dict[str, object] = {}
 
@@ -43,6 +46,7 @@ class Encoder:
         if path not in _tokenizers:
             _tokenizers[path] = load_tokenizer(path)
         self.tokenizer, self.known, self.cache_size = _tokenizers[path], _known.setdefault(path, {}), cache_size
+        self.n_chars = sum(map(len, self.known))
         self.folds_case = self.ids(["A"]) == self.ids(["a"])
 
     def encode(self, text: str) -> bytes:
@@ -53,9 +57,10 @@ class Encoder:
     def words(self, text: str) -> bytes:
         words = text.split()
         if new := list(set(words).difference(self.known)):
-            if len(self.known) > self.cache_size:
+            if len(self.known) > self.cache_size or self.n_chars > WORD_LENGTH * self.cache_size:
                 self.known.clear()
-                new = list(set(words))
+                self.n_chars, new = 0, list(set(words))
+            self.n_chars += sum(map(len, new))
             self.learn(new)
         return b"".join(map(self.known.__getitem__, words))
 

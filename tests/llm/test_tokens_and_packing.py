@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from demandkit.llm.common import segments
 from demandkit.llm.packing import pack_documents
-from demandkit.llm.token_counts import token_counts
+from demandkit.llm.token_counts import frequent_words, token_counts
 
 
 def test_segments_join_to_the_text_and_cut_before_words():
@@ -31,6 +31,15 @@ def test_token_counts_equal_the_library(request, table, tokenizer_dir):
     assert Counter(map(tuple, token_counts(docs, path, table_size=50, cache_size=200).collect())) == want
 
 
+def test_frequent_words_survive_the_merging_of_summaries(spark, no_docs, tokenizer_dir):
+    path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
+    rows = [(" ".join(["", "often", f"rare{i}", "x" * 100, *["usual"] * (i % 2), f"seldom{i // 2}"]),) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "text string").repartition(70)
+    words = frequent_words(docs, path, "text", 20)
+    assert {" often", " usual"} <= set(words) and len(words) <= 20 and max(map(len, words)) <= 64
+    assert frequent_words(no_docs, path, "text", 20) == []
+
+
 @pytest.mark.parametrize("table", ["odd_docs", "documents"])
 def test_packing_loses_nothing_and_pads_nothing(request, table, tokenizer_dir):
     docs, path = request.getfixturevalue(table), os.path.join(tokenizer_dir, "word_bpe_49k.json")
