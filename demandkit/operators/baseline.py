@@ -14,6 +14,7 @@ year; no per-row arrays are built.
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -160,3 +161,42 @@ def next_weeks_forecast(factors: DataFrame, last_week: DateLike, weeks: int = 13
     return rows.select(
         *keys, F.date_add(date_col, F.col("_a.weeks_ahead") * 7).alias(date_col), "_a.weeks_ahead", "_a.qty_last_year", "factor",
         (F.col("_a.qty_last_year") * F.col("factor")).alias("forecast"))
+
+
+def around_last_week(weekly: DataFrame, last_week: DateLike, weeks: int = 13, recent_weeks: int = 4, key: str = "item_id",
+                     date_col: str = "week_start", value_col: str = "qty") -> DataFrame:
+    """One row per series: its first week, its last ``recent_weeks`` weeks, the same weeks a year before (``then_qty``)
+    and each of the ``weeks`` that followed those (``next_qty``). Missing weeks count as 0."""
+    last = as_date(last_week)
+    year_ago = last - dt.timedelta(weeks=SEASON_ROWS)
+    week, value = F.col(date_col), F.coalesce(F.col(value_col), F.lit(0))
+
+    def total(after: dt.date, until: dt.date) -> Column:
+        return F.sum(F.when((week > F.lit(after)) & (week <= F.lit(until)), value).otherwise(0))
+
+    recent = dt.timedelta(weeks=recent_weeks)
+    ends = [year_ago + dt.timedelta(weeks=k) for k in range(weeks + 1)]
+    return weekly.groupBy(key).agg(
+        F.min(date_col).alias("first_week"), total(last - recent, last).alias("recent_qty"),
+        total(year_ago - recent, year_ago).alias("then_qty"),
+        F.array(*[total(a, b) for a, b in zip(ends, ends[1:])]).alias("next_qty"))
+
+
+def young_series_forecast(summary: DataFrame, groups: DataFrame, last_week: DateLike, key: str = "item_id",
+                          group_col: str = "category_1", date_col: str = "week_start") -> DataFrame:
+    """Coming weeks of series without a value a year earlier: their recent sales, moving as their group's did last year.
+
+    ``summary`` comes from :func:`around_last_week` and is read twice. Series
+    that ``groups`` doesn't name form one group. Groups that sold nothing in
+    the weeks compared with have a NULL forecast.
+    """
+    series = summary.join(groups.select(key, group_col), key, "left")
+    weekly = series.select(F.col(group_col).alias("_group"), "then_qty", F.posexplode("next_qty").alias("_k", "_next"))
+    sums = weekly.groupBy("_group", "_k").agg(F.sum("then_qty").alias("category_then"), F.sum("_next").alias("category_next"))
+    coming = series.select(key, group_col, "first_week", "recent_qty", F.posexplode("next_qty").alias("_k", "_own"))
+    coming = coming.withColumn(date_col, F.date_add(F.lit(as_date(last_week)), (F.col("_k") + 1) * 7)).drop("_own")
+    young = coming.where(F.date_sub(date_col, 7 * SEASON_ROWS) < F.col("first_week")).withColumnRenamed("_k", "_week")
+    same = F.col(group_col).eqNullSafe(F.col("_group")) & (F.col("_week") == F.col("_k"))
+    return young.join(sums, same).select(
+        key, date_col, group_col, "recent_qty", "category_then", "category_next",
+        (F.col("recent_qty") * F.col("category_next") / F.nullif(F.col("category_then"), F.lit(0))).alias("forecast"))

@@ -10,18 +10,20 @@ from pyspark.sql import functions as F
 from demandkit.functions.dates import as_date, day_range, midnight
 from demandkit.operators import availability as V
 from demandkit.operators import baseline as W
+from demandkit.operators import forecast as M
 from demandkit.operators import history as H
 from demandkit.operators import profile as P
 from demandkit.operators import sales as S
+from demandkit.operators import series as G
 from demandkit.operators.bookings import distinct_bookings
 from demandkit.plans.availability import STATUS_INTERVALS_SQL
 from demandkit.plans.common import (
-    ACTIVE_BOOKINGS_SQL, DAILY_SALES_SQL, DENSE_DAILY_SQL, EXPERIMENT_END, EXPERIMENT_START, EXTRACTION_DAY, daily, dense_daily, load,
-    weekly,
+    ACTIVE_BOOKINGS_SQL, DAILY_SALES_SQL, DENSE_DAILY_SQL, DENSE_WEEKLY_SQL, EXPERIMENT_END, EXPERIMENT_START, EXTRACTION_DAY,
+    daily, dense_daily, load, weekly,
 )
 from demandkit.plans.profile import ENRICH_LOCATION_CATEGORY_SQL
 from demandkit.plans.series import YOY_SCALING_FACTOR_SQL, yoy_scaling_factor
-from demandkit.session import new_run_dir
+from demandkit.session import checkpointed, new_run_dir
 from demandkit.sources.sinks import write_parquet
 
 
@@ -46,6 +48,69 @@ FROM w LEFT JOIN f ON f.item_id = w.item_id AND f.week_start = w.week_start - 36
 """
 
 
+def publish_best_daily_forecast(spark: SparkSession, data_dir: str, start=EXPERIMENT_END, horizon: int = 90,
+                                out_dir: str | None = None) -> DataFrame:
+    """Daily tickets of every tour for the next days, by the seasonal method that did best for it lately.
+
+    Writes ``daily_forecast`` under ``out_dir``; a rerun replaces it.
+    """
+    path = (out_dir or new_run_dir(spark, "publish_best_daily_forecast")) + "/daily_forecast"
+    last = as_date(start) + dt.timedelta(days=horizon - 1)
+    series = G.fill_gaps(daily(spark, data_dir, end=start), ["item_id"], "service_date", end=last)
+    write_parquet(M.best_seasonal_forecast(series, ["item_id"], "service_date", start, horizon), path, overwrite=True)
+    return spark.read.parquet(path)
+
+
+PUBLISH_BEST_DAILY_FORECAST_SQL = f"""
+WITH d AS (SELECT * FROM ({DAILY_SALES_SQL}) WHERE service_date < DATE '2026-06-01'),
+b AS (SELECT item_id, MIN(service_date) AS lo FROM d GROUP BY 1),
+g AS (SELECT item_id, CAST(unnest(generate_series(lo, DATE '2026-05-31', INTERVAL 1 DAY)) AS DATE) AS day FROM b),
+s AS (SELECT g.item_id, g.day, COALESCE(d.qty, 0) AS qty FROM g LEFT JOIN d ON d.item_id = g.item_id AND d.service_date = g.day),
+t AS (SELECT item_id, CAST(unnest(generate_series(DATE '2026-03-03', DATE '2026-08-29', INTERVAL 1 DAY)) AS DATE) AS day FROM b),
+f AS (SELECT t.*, s.qty, w.qty AS same_weekday, y.qty AS same_date,
+        CASE WHEN o.qty IS NULL THEN w.qty WHEN w.qty IS NULL THEN o.qty ELSE (w.qty + o.qty) / 2.0::DOUBLE END AS two_year_mean
+      FROM t LEFT JOIN s USING (item_id, day)
+      LEFT JOIN s w ON w.item_id = t.item_id AND w.day = t.day - 364
+      LEFT JOIN s o ON o.item_id = t.item_id AND o.day = t.day - 728
+      LEFT JOIN s y ON y.item_id = t.item_id AND y.day = CAST(t.day - INTERVAL 1 YEAR AS DATE)),
+e AS (SELECT item_id, COUNT(*) AS test_days, SUM(abs(same_weekday - qty)) AS e1, SUM(abs(same_date - qty)) AS e2,
+        SUM(abs(two_year_mean - qty)) AS e3
+      FROM f WHERE day < DATE '2026-06-01' AND same_weekday + same_date + two_year_mean IS NOT NULL GROUP BY 1),
+m AS (SELECT item_id, COALESCE(test_days, 0) AS test_days, least(e1, e2, e3) AS test_error,
+        CASE WHEN e1 IS NULL OR e1 <= least(e2, e3) THEN 'same_weekday' WHEN e2 <= e3 THEN 'same_date' ELSE 'two_year_mean' END AS method
+      FROM b LEFT JOIN e USING (item_id))
+SELECT m.item_id, f.day AS service_date, m.method, m.test_days, m.test_error,
+       CASE m.method WHEN 'same_weekday' THEN f.same_weekday WHEN 'same_date' THEN f.same_date ELSE f.two_year_mean END AS forecast
+FROM m JOIN f USING (item_id) WHERE f.day >= DATE '2026-06-01'
+"""
+
+
+def new_tour_forecast(spark: SparkSession, data_dir: str, weeks: int = 13) -> DataFrame:
+    """Weekly tickets of tours too young for a yearly comparison: recent sales, moving as their category did last year.
+
+    Covers the weeks for which :func:`publish_weekly_forecast` has no value a year earlier.
+    """
+    (tours,) = load(spark, data_dir, "tours")
+    lo, hi = S.whole_week_bounds(EXPERIMENT_START, EXPERIMENT_END)
+    last = hi - dt.timedelta(days=7)
+    summary = checkpointed(W.around_last_week(weekly(spark, data_dir, lo, hi), last, weeks))
+    return W.young_series_forecast(summary, tours, last)
+
+
+NEW_TOUR_FORECAST_SQL = f"""
+WITH p AS (SELECT p.item_id, p.week_start, t.category_1 FROM ({PUBLISH_WEEKLY_FORECAST_SQL}) p LEFT JOIN tours t USING (item_id)
+           WHERE p.qty_last_year IS NULL),
+w AS (SELECT w.*, t.category_1 FROM ({DENSE_WEEKLY_SQL}) w LEFT JOIN tours t USING (item_id)),
+r AS (SELECT item_id, SUM(qty) AS qty FROM w WHERE week_start BETWEEN DATE '2026-05-11' AND DATE '2026-06-01' GROUP BY 1),
+c AS (SELECT category_1, SUM(qty) AS qty FROM w WHERE week_start BETWEEN DATE '2025-05-12' AND DATE '2025-06-02' GROUP BY 1),
+n AS (SELECT category_1, week_start, SUM(qty) AS qty FROM w GROUP BY 1, 2)
+SELECT p.item_id, p.week_start, p.category_1, COALESCE(r.qty, 0) AS recent_qty, COALESCE(c.qty, 0) AS category_then,
+       COALESCE(n.qty, 0) AS category_next, COALESCE(r.qty, 0) * COALESCE(n.qty, 0) / NULLIF(c.qty, 0)::DOUBLE AS forecast
+FROM p LEFT JOIN r USING (item_id) LEFT JOIN c ON c.category_1 IS NOT DISTINCT FROM p.category_1
+LEFT JOIN n ON n.category_1 IS NOT DISTINCT FROM p.category_1 AND n.week_start = p.week_start - 364
+"""
+
+
 def pickup_forecast(spark: SparkSession, data_dir: str, snapshot="2025-06-30", horizon: int = 30) -> DataFrame:
     """Final tickets of the next service days, from what is booked and how the past year's bookings built up."""
     (bookings,) = load(spark, data_dir, "bookings")

@@ -122,6 +122,8 @@ CASES = [
     (forecast.seasonal_moving_average, forecast.SEASONAL_MOVING_AVERAGE_SQL, False),
     (forecast.holdout_evaluate, forecast.HOLDOUT_EVALUATE_SQL, False),
     (planning.publish_weekly_forecast, planning.PUBLISH_WEEKLY_FORECAST_SQL, False),
+    (planning.publish_best_daily_forecast, planning.PUBLISH_BEST_DAILY_FORECAST_SQL, False),
+    (planning.new_tour_forecast, planning.NEW_TOUR_FORECAST_SQL, False),
     (planning.pickup_forecast, planning.PICKUP_FORECAST_SQL, False),
     (planning.capacity_shortfall, planning.CAPACITY_SHORTFALL_SQL, False),
     (planning.mask_offline_days, planning.MASK_OFFLINE_DAYS_SQL, False),
@@ -133,7 +135,7 @@ CASES = [
 
 SMALL_SUBSET = {"weekly_baseline_accuracy", "yoy_scaling_factor", "booking_curve_from_cdc", "daily_online_minutes",
                 "select_regular", "assemble_features", "as_of_audit", "top_with_options", "publish_weekly_forecast", "pickup_forecast",
-                "capacity_shortfall", "mask_offline_days", "location_category_demand"}
+                "publish_best_daily_forecast", "new_tour_forecast", "capacity_shortfall", "mask_offline_days", "location_category_demand"}
 
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
