@@ -80,17 +80,19 @@ def classify(text: str, tables: np.ndarray) -> tuple[int, float]:
 
 
 def fit(labelled: DataFrame, max_docs: int = 4_000) -> tuple[list[str], np.ndarray]:
-    """Log-likelihood tables from (text, lang): at most ``max_docs`` documents of each language, chosen by a hash.
+    """Log-likelihood tables from (text, lang): about ``max_docs`` different texts of each language, chosen by a hash.
 
-    Rows without text or language are ignored.
+    Copies of a text count once. Rows without text or language are ignored.
     """
-    known = labelled.select("text", "lang").filter("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    known = labelled.select("text", "lang", F.xxhash64("text").alias("hash")).filter("text IS NOT NULL AND lang IS NOT NULL")
+    different = known.select("lang", "hash").distinct()
+    sizes = {r["lang"]: r["n"] for r in different.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     langs = sorted(sizes)
     if not langs:
         return [], np.zeros((0, BUCKETS), dtype=np.float32)
     share = F.create_map(*[F.lit(x) for lang in langs for x in (lang, min(1.0, max_docs / sizes[lang]))])
-    sample = known.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    chosen = known.filter(F.pmod("hash", F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    sample = chosen.dropDuplicates(["lang", "hash"]).select("text", "lang")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[str, np.ndarray] = {}

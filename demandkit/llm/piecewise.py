@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -93,61 +94,76 @@ OUTPUT = (
     "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
     "near_edited double, near_next double"
 )
+COLUMNS = [column.split()[0] for column in OUTPUT.split(", ")]
 
+#: What a task also returns: its first and last text, to be compared with those of the tasks around it.
+EDGES = "task int, is_first boolean, text string"
+
+
+def print_of(text: str) -> str:
+    return fingerprint(text.encode("utf-8", "surrogatepass"))
+
+
+def compare(doc_id, text: str, own: str, following: str, next_print: str) -> tuple:
+    """One row of ``OUTPUT``: a text against its edited form and the text after it."""
+    edited = splice(text, following)
+    edited_print, digest = print_of(edited), hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest()
+    return doc_id, len(text), digest, own, edited_print, likeness(own, edited_print), likeness(own, next_print)
+
+
+def compare_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each row of a task against the next one, and the two rows at the task's edges as they are."""
+    task, last = TaskContext.get().partitionId(), None
+    no_edge, no_result = (None,) * 3, (None,) * (len(COLUMNS) - 1)
+
+    def table(rows: list[tuple]) -> pd.DataFrame:
+        out = pd.DataFrame(rows, columns=[*COLUMNS, "task", "is_first", "text"])
+        return out.astype({"doc_id": "Int64", "n_chars": "Int64", "task": "Int32", "is_first": "boolean"})
 
-def compare_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each row against the next of its bucket; rows come sorted, each bucket followed by the row after it."""
-    last = None
     for batch in batches:
         out = []
-        for bucket, extra, doc_id, text in zip(
-            batch["bucket"], batch["extra"], batch["doc_id"].astype("Int64"), batch["text"], strict=True
-        ):
-            row = (bucket, extra, doc_id, text, fingerprint(text.encode("utf-8", "surrogatepass")))
-            if last and last[0] == bucket and not last[1]:
-                edited = splice(last[3], text).encode("utf-8", "surrogatepass")
-                print_ = fingerprint(edited)
-                digest = hashlib.sha256(edited).hexdigest()
-                out.append((last[2], len(last[3]), digest, last[4], print_, likeness(last[4], print_), likeness(last[4], row[4])))
-            last = row
-        yield pd.DataFrame(out, columns=[c.split()[0] for c in OUTPUT.split(", ")]).astype({"doc_id": "Int64"})
-
-
-def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bucket_docs: int = 8_000) -> DataFrame:
+        for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"], strict=True):
+            own = print_of(text)
+            if last is None:
+                out.append((doc_id, *no_result, task, True, text))
+            else:
+                out.append((*compare(*last, text, own), *no_edge))
+            last = doc_id, text, own
+        yield table(out)
+    if last is not None:
+        yield table([(last[0], *no_result, task, False, last[1])])
+
+
+def compare_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        pairs = zip(batch["doc_id"].astype("Int64"), batch["text"], batch["following"], strict=True)
+        out = [compare(doc_id, text, print_of(text), following, print_of(following)) for doc_id, text, following in pairs]
+        yield pd.DataFrame(out, columns=COLUMNS).astype({"doc_id": "Int64"})
+
+
+def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tasks: int | None = None) -> DataFrame:
     """Fingerprint every text, and the text spliced with the next document's; compare it with both.
 
     Returns (doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
     near_edited, near_next). The next document has the next higher id (rows
     of one id follow in order of a hash of their text, null ids come first);
-    the first follows the last. Documents are sorted in buckets of about
-    ``bucket_docs`` neighbours; the first of each bucket is also sent to the
-    bucket before it. What is broadcast is one id per bucket. Null texts count
-    as empty; an empty table gives no rows.
+    the first follows the last. Documents are sorted by range over ``tasks``
+    (by default the session's shuffle partitions), each of which compares its
+    own neighbours; the last text of a task then meets the first of the next.
+    Null texts count as empty; an empty table gives no rows.
     """
     text = text_of(text_col)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("turn"))
-    ids = staged(rows.select("doc_id", "turn"), "document_order")
-    parts = max(1, -(-ids.count() // bucket_docs))
-    steps = [i / parts for i in range(1, parts)]
-    edges = ids.approxQuantile("doc_id", steps, 0.25 / parts) if steps else []
-    shared = docs.sparkSession.sparkContext.broadcast(np.unique(np.array(edges, dtype=np.int64)))
-
-    @F.pandas_udf("long")
-    def bucket_of(ids: pd.Series) -> pd.Series:
-        found = np.searchsorted(shared.value, ids.fillna(-(1 << 62)).to_numpy(dtype=np.int64), side="right")
-        return pd.Series(found, dtype="int64")
-
-    firsts = ids.groupBy(bucket_of("doc_id").alias("bucket")).agg(F.min(F.struct("doc_id", "turn")).alias("first"))
-    known = Window.orderBy("bucket")
-    last = F.max("bucket").over(known.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    firsts = firsts.withColumn("before", F.coalesce(F.lag("bucket").over(known), last))
-    placed = rows.withColumn("bucket", bucket_of("doc_id")).join(F.broadcast(firsts), "bucket")
-    is_first = F.struct("doc_id", "turn").eqNullSafe(F.col("first"))
-    sent = F.when(is_first, F.array("bucket", "before")).otherwise(F.array("bucket"))
-    sorted_rows = (
-        placed.select("doc_id", "text", "turn", F.posexplode(sent).alias("extra", "bucket"))
-        .repartition("bucket")
-        .sortWithinPartitions("bucket", "extra", F.col("doc_id").asc_nulls_first(), "turn")
-        .select("bucket", "extra", "doc_id", "text")
+    order = [F.col("doc_id").asc_nulls_first(), F.col("turn")]
+    ranges = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+    neighbours = ranges.sortWithinPartitions(*order).select("doc_id", "text").mapInPandas(compare_sorted, f"{OUTPUT}, {EDGES}")
+    compared = staged(neighbours, "neighbours")
+
+    firsts = compared.filter("is_first").select(F.col("task").alias("next_task"), F.col("text").alias("following"))
+    known = Window.orderBy("next_task")  # one number per task, no documents
+    first_task = F.min("next_task").over(known.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    turns = firsts.select(F.col("next_task").alias("task"), F.coalesce(F.lead("next_task").over(known), first_task).alias("next_task"))
+    edges = compared.filter("NOT is_first").select("task", "doc_id", "text").join(turns, "task").join(firsts, "next_task")
+    return compared.filter("task IS NULL").select(*COLUMNS).union(
+        edges.select("doc_id", "text", "following").mapInPandas(compare_pairs, OUTPUT)
     )
-    return sorted_rows.mapInPandas(compare_neighbours, OUTPUT)

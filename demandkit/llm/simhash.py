@@ -12,7 +12,7 @@ join; inside a cell the Manhattan bound and then the exact distance decide.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pandas as pd
@@ -72,6 +72,21 @@ def cell_masks(max_bits: int, blocks: int) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
+def blocks_for(n: int, max_bits: int, mates: int = 4096) -> int:
+    """The fewest blocks that leave at most ``mates`` of ``n`` unrelated fingerprints in a cell.
+
+    Two unrelated two-bit segments have the same count in 3 of 8 cases. More
+    blocks mean more cells for each fingerprint, but the comparisons in them
+    stop growing with the table.
+    """
+    for blocks in range(2 * max_bits, 33):
+        edges = [round(32 * i / blocks) for i in range(blocks + 1)]
+        sizes = sorted(b - a for a, b in pairwise(edges))
+        if n * 0.375 ** sum(sizes[: blocks - max_bits]) <= mates:
+            break
+    return blocks
+
+
 def linked(values: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     """Links that connect the values (of one cell) exactly as all pairs within ``max_bits`` would.
 
@@ -171,10 +186,24 @@ def near_duplicates(
         return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
 
     prints = staged(docs.select(F.col(id_col).alias("doc_id"), bits(text_of(text_col)).alias("bits")), "fingerprints")
-    classes = staged(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "fingerprint_classes")
-    roots = components(near_links(classes.select("bits"), max_bits))
+    classes = staged(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "fingerprint_classes")
+    roots = components(near_links(classes.select("bits"), max_bits, blocks_for(classes.count(), max_bits)))
     rooted = classes.join(roots.withColumnRenamed("node", "bits"), "bits")
     names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = rooted.join(names, "root").select("bits", "component_id")
-    groups = classes.join(named, "bits", "left").select("bits", F.coalesce("component_id", "first_id").alias("component_id"))
-    return prints.join(groups, "bits").select("doc_id", "bits", "component_id")
+    component = F.coalesce("component_id", "first_id").alias("component_id")
+    groups = staged(classes.join(named, "bits", "left").select("bits", "copies", component), "fingerprint_groups")
+    return with_groups(prints, groups).select("doc_id", "bits", "component_id")
+
+
+def with_groups(prints: DataFrame, groups: DataFrame, most: int = 1_000) -> DataFrame:
+    """Join each row with the group of its fingerprint.
+
+    Fingerprints with more than one in ``most`` of all rows, of which there
+    are fewer than ``most``, are broadcast, so that no task gets all copies of
+    a text. The others meet in a shuffle.
+    """
+    often = F.col("copies") > prints.count() / most
+    frequent = F.broadcast(groups.filter(often))
+    rare = prints.join(frequent.select("bits"), "bits", "left_anti").join(groups.filter(~often), "bits")
+    return prints.join(frequent, "bits").unionByName(rare)

@@ -55,6 +55,31 @@ def test_groups_equal_brute_force(spark):
     assert {p: roots.get(p, p) for p in set(signed)} == want
 
 
+def test_larger_tables_get_finer_cells():
+    sizes = [10**3, 10**10, 10**12, 10**14]
+    blocks = [simhash.blocks_for(n, 4) for n in sizes]
+    assert blocks[:2] == [8, 8] and blocks == sorted(blocks) and blocks[-1] > 8
+    for n, b in zip(sizes, blocks, strict=True):
+        shared = min(m.bit_count() if m >= 0 else (m + (1 << 64)).bit_count() for m in simhash.cell_masks(4, b)) // 2
+        assert n * 0.375**shared <= 4096
+
+
+def test_links_are_the_same_in_finer_cells(spark):
+    random.seed(8)
+    prints = [random.getrandbits(63) for _ in range(60)]
+    prints += [p ^ sum(1 << b for b in random.sample(range(63), random.randint(1, 5))) for p in prints]
+    table = spark.createDataFrame([(p,) for p in prints], "bits long")
+    want = {tuple(r) for r in simhash.near_links(table, blocks=8).collect()}
+    assert len(want) > 30 and {tuple(r) for r in simhash.near_links(table, blocks=10).collect()} == want
+
+
+def test_copied_texts_are_one_group(spark):
+    """Made-up texts: one that most rows share, and others on their own."""
+    rows = [(i, "the same words in many rows of this table" if i % 3 else f"row {i} has words of its own {i * 7919}") for i in range(3000)]
+    got = {r["doc_id"]: r["component_id"] for r in simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(got) == 3000 and {got[i] for i in got if i % 3} == {1}
+
+
 def test_segment_counts_bound_the_distance():
     random.seed(1)
     a, b = (np.array([random.getrandbits(64) for _ in range(500)], dtype=np.uint64) for _ in range(2))
@@ -81,7 +106,7 @@ def test_every_text_is_compared_with_the_next(request, table):
     docs = request.getfixturevalue(table)
     rows = [(r["doc_id"], r["text"] or "") for r in docs.filter("doc_id IS NOT NULL").select("doc_id", "text").distinct().collect()]
     rows = sorted(r for r in rows if sum(r[0] == o[0] for o in rows) == 1)
-    got = {r["doc_id"]: r for r in piecewise.fingerprint_edits(docs.join(docs.sparkSession.createDataFrame(rows, "doc_id long, t string").select("doc_id"), "doc_id"), bucket_docs=7).collect()}
+    got = {r["doc_id"]: r for r in piecewise.fingerprint_edits(docs.join(docs.sparkSession.createDataFrame(rows, "doc_id long, t string").select("doc_id"), "doc_id"), tasks=9).collect()}
     assert len(got) == len(rows)
     for (doc_id, text), (_, following) in zip(rows, rows[1:] + rows[:1], strict=True):
         half = len(text) // 2
@@ -99,6 +124,6 @@ def test_half_replaced_texts_stay_nearer_than_other_texts(documents):
 
 
 def test_all_rows_are_kept(odd_docs, odd_rows, no_docs):
-    assert piecewise.fingerprint_edits(odd_docs, bucket_docs=4).count() == len(odd_rows)
+    assert piecewise.fingerprint_edits(odd_docs, tasks=6).count() == len(odd_rows)
     assert piecewise.fingerprint_edits(no_docs).count() == 0
     assert simhash.near_duplicates(no_docs).count() == 0
