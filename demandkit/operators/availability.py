@@ -281,7 +281,10 @@ def mask_offline_days(series: DataFrame, log: DataFrame, as_of: DateLike, date_c
     online = interval_day_seconds(status_intervals(log, as_of).where("is_online"), ["item_id"], "valid_from", "valid_to", "1970-01-01", last)
     minutes = online.groupBy("item_id", F.col("day").alias(date_col)).agg((F.sum("micros") / F.lit(60_000_000.0)).alias("_m"))
     logged = log.select("item_id").distinct().withColumn("_logged", F.lit(0.0))
-    rows = series.where(F.col(date_col) <= F.lit(last)).join(minutes, ["item_id", date_col], "left").join(logged, "item_id", "left")
+    # There is a row of minutes per item and day, far more than the small log makes Spark expect: both sides are sorted
+    # and merged, so the minutes are never collected for a broadcast.
+    rows = series.where(F.col(date_col) <= F.lit(last)).join(minutes.hint("merge"), ["item_id", date_col], "left").join(
+        logged, "item_id", "left")
     rows = rows.withColumn("online_minutes", F.coalesce("_m", "_logged"))
     closed = (F.col("qty") == 0) & F.coalesce(F.col("online_minutes") == 0, F.lit(False))
     return rows.select("item_id", date_col, "qty", "online_minutes", F.when(~closed, F.col("qty")).alias("target"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from demandkit.operators import features as X
 from demandkit.operators import metrics as M
 from demandkit.operators import profile as P
-from demandkit.plans import features, forecast, history, profile, sales, series
+from demandkit.plans import features, forecast, history, planning, profile, sales, series
 from demandkit.plans.common import dense_daily
 from demandkit.session import shared_dir
 
@@ -32,6 +32,11 @@ def test_filters_reach_the_scan(spark, small_dir, job, column):
     assert any(f"({column}," in line or f"{column} IN" in line or f"In({column}" in line for line in pushed)
 
 
+def test_online_minutes_are_not_broadcast(spark, small_dir):
+    joins = [line for line in plan_of(planning.mask_offline_days(spark, small_dir)).splitlines() if "Join" in line and "service_date" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def without_later_bookings(spark, small_dir, tmp_path, cutoff):
     """The same tables, all bookings served from the cutoff on removed."""
     for name in os.listdir(small_dir):
