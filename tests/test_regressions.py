@@ -1,6 +1,7 @@
 """Cases that small tables hide: many series, later bookings, missing pairs, written tables, pushed filters."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +38,15 @@ def test_online_minutes_are_not_broadcast(spark, small_dir):
     assert joins and all("SortMergeJoin" in line for line in joins)
 
 
+def test_large_panels_are_dealt_to_more_tasks(spark, small_dir, monkeypatch):
+    expected = sorted(map(str, features.assemble_features(spark, small_dir).collect()))
+    monkeypatch.setattr(X, "TASK_ROWS", 100)
+    n = -(-dense_daily(spark, small_dir).count() // 100)
+    found = features.assemble_features(spark, small_dir)
+    assert f"hashpartitioning(item_id#0, {n})" in re.sub(r"item_id#\d+L?", "item_id#0", plan_of(found))
+    assert sorted(map(str, found.collect())) == expected
+
+
 def without_later_bookings(spark, small_dir, tmp_path, cutoff):
     """The same tables, all bookings served from the cutoff on removed."""
     for name in os.listdir(small_dir):
