@@ -11,6 +11,7 @@ task carry nearly the same number of tokens.
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -56,6 +57,10 @@ class Encoder:
 
     def words(self, text: str) -> bytes:
         words = text.split()
+        try:
+            return b"".join(map(self.known.__getitem__, words))
+        except KeyError:
+            pass  # a word that isn't known yet
         if new := list(set(words).difference(self.known)):
             if len(self.known) > self.cache_size or self.n_chars > WORD_LENGTH * self.cache_size:
                 self.known.clear()
@@ -79,7 +84,7 @@ class Encoder:
 
     def ids(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in encoded)]
 
 
 class Packer:
