@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandkit.operators import features as X
+from demandkit.operators import forecast as Fc
 from demandkit.operators import metrics as M
 from demandkit.operators import profile as P
 from demandkit.plans import features, forecast, history, planning, profile, sales, series
@@ -47,6 +48,11 @@ def test_large_panels_are_dealt_to_more_tasks(spark, small_dir, monkeypatch):
     assert sorted(map(str, found.collect())) == expected
 
 
+@pytest.mark.parametrize(("rows", "partitions"), [(0, 1), (30_000, 2), (158_000, 8), (12_000_000, 12), (90_000_000, 90)])
+def test_boosting_uses_every_task_slot(rows, partitions):
+    assert Fc.training_partitions(rows, slots=12) == partitions
+
+
 def without_later_bookings(spark, small_dir, tmp_path, cutoff):
     """The same tables, all bookings served from the cutoff on removed."""
     for name in os.listdir(small_dir):
