@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -379,6 +380,8 @@ def compare_transform_chains(spark: SparkSession, data_dir: str, cutoff="2026-04
     the next ``horizon``, days without sales as 0: those that all chains could
     forecast. A chain can't use rows where it takes the log of a value at or below -1; the days that
     it lost are in ``n_missing``. There are four rows even if no item trends.
+
+    The models are trained at the same time: a boosting round is a row of short jobs, which leave most task slots idle.
     """
     from demandkit.operators import cohorts as C
 
@@ -389,5 +392,11 @@ def compare_transform_chains(spark: SparkSession, data_dir: str, cutoff="2026-04
     last = c + dt.timedelta(days=horizon - 1)
     days = dense.select("item_id").distinct().select("item_id", F.explode(F.sequence(F.lit(c), F.lit(last))).alias(DATE))
     served = days.join(daily(spark, data_dir, c, last, end_inclusive=True), [*KEYS, DATE], "left").fillna(0, ["qty"])
-    forecasts = {name: checkpointed(gbt_forecast(dense, cutoff, horizon, max_iter, steps=steps)) for name, steps in CHAINS.items()}
+
+    def forecast(steps: tuple[str, ...]) -> DataFrame:
+        return checkpointed(gbt_forecast(dense, cutoff, horizon, max_iter, steps=steps))
+
+    with ThreadPoolExecutor(len(CHAINS)) as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(forecast), steps) for name, steps in CHAINS.items()}
+        forecasts = {name: run.result() for name, run in running.items()}
     return score_on_shared_days(forecasts, served).withColumnRenamed("forecast_name", "chain")

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -107,6 +108,18 @@ def test_chains_are_scored_on_days_without_sales(spark, tmp_path):
     assert all(r["wape_micro"] > 0 for r in rows)
 
 
+def test_chains_are_trained_at_the_same_time(spark, tmp_path, monkeypatch):
+    together = threading.Barrier(len(forecast.CHAINS), timeout=60)
+
+    def ten_tickets(dense, *args, steps):
+        together.wait()
+        return dense.select("item_id", F.lit(dt.date(2026, 4, 1)).alias("service_date"), F.lit(10.0).alias("forecast")).distinct()
+
+    monkeypatch.setattr(forecast, "gbt_forecast", ten_tickets)
+    rows = forecast.compare_transform_chains(spark, panel_dir(spark, tmp_path)).collect()
+    assert {(r["chain"], r["n_rows"]) for r in rows} == {(name, 2) for name in forecast.CHAINS}
+
+
 def test_benchmark_scores_the_archive_on_booked_tickets(spark, tmp_path):
     folder = panel_dir(spark, tmp_path)
     rows = {r["forecast_name"]: r for r in forecast.regular_forecast_benchmark(spark, folder, max_iter=2).collect()}
